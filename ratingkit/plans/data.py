@@ -317,7 +317,7 @@ GROUP BY item_id
 """
 
 RATING_TIMES_SQL = f"""
-SELECT rating_id, ts, make_timestamp(ts * 1000000) AS rated_at, day
+SELECT rating_id, ts, to_timestamp(ts) AS rated_at, day
 FROM ({RATING_VIEW_SQL}) v
 """
 
@@ -427,3 +427,10 @@ SELECT user_id, item_id, rating, ts, n_versions, from_lines FROM (
   FROM c)
 WHERE rn = 1
 """
+
+DAILY_MEAN_RATING_STREAM_SQL = f"""
+SELECT CAST(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS DATE) AS day,
+       avg(rating) AS mean_rating, count(*) AS n
+FROM ({INGEST_RATING_LINES_SQL})
+GROUP BY 1
+"""

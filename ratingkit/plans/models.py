@@ -162,9 +162,11 @@ def rmse_by_genre(spark: SparkSession, root: str) -> DataFrame:
 def _mark_best(df: DataFrame, param: str) -> DataFrame:
     """``is_best``: the least non-null rmse, ties to the smallest parameter.
 
+    Errors equal to nine decimals tie, so floating-point noise never decides.
+
     The grid table has one row per grid point, so a global window is cheap.
     """
-    w = Window.orderBy(F.col("rmse").asc_nulls_last(), F.col(param).asc())
+    w = Window.orderBy(F.round("rmse", 9).asc_nulls_last(), F.col(param).asc())
     ranked = df.withColumn("_rank", F.row_number().over(w))
     return ranked.withColumn("is_best", (F.col("_rank") == 1) & F.col("rmse").isNotNull()).drop("_rank")
 
@@ -240,10 +242,8 @@ def best_lambda_full(spark: SparkSession, root: str) -> float:
 def argmin_param(spark: SparkSession, root: str) -> DataFrame:
     """The winning penalty and its error from the item + user sweep (nulls ignored)."""
     sweep = tune_lambda_item_user(spark, root).where(F.col("rmse").isNotNull())
-    return sweep.agg(
-        F.min_by("lam", F.struct("rmse", "lam")).alias("lam"),
-        F.min("rmse").alias("rmse"),
-    )
+    win = sweep.agg(F.min_by(F.struct("lam", "rmse"), F.struct(F.round("rmse", 9), F.col("lam"))).alias("w"))
+    return win.select(F.col("w.lam").alias("lam"), F.col("w.rmse").alias("rmse"))
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -318,8 +318,11 @@ def final_validation_dev_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def _effects_sql(p: str, lams: str) -> str:
-    """CTEs ``{p}bi``, ``{p}bu``, ``{p}bt``, ``{p}bg`` keyed by (lam, key), fitted on ``t``."""
+def _effects_sql(p: str, lams: str, user_rows: str = "t") -> str:
+    """CTEs ``{p}bi``, ``{p}bu``, ``{p}bt``, ``{p}bg`` keyed by (lam, key), fitted on ``t``.
+
+    The user effect is fitted on ``user_rows``, with mu and item effects from ``t``.
+    """
     return f""",
 {p}lams AS ({lams}),
 {p}bi AS (
@@ -327,7 +330,7 @@ def _effects_sql(p: str, lams: str) -> str:
   FROM t, m, {p}lams l GROUP BY l.lam, t.item_id),
 {p}bu AS (
   SELECT i.lam, t.user_id, sum(t.rating - m.mu - i.b) / (count(*) + i.lam) AS b, count(*) AS n
-  FROM t CROSS JOIN m JOIN {p}bi i ON t.item_id = i.item_id GROUP BY i.lam, t.user_id),
+  FROM {user_rows} t CROSS JOIN m JOIN {p}bi i ON t.item_id = i.item_id GROUP BY i.lam, t.user_id),
 {p}bt AS (
   SELECT i.lam, t.day, sum(t.rating - m.mu - i.b - u.b) / (count(*) + i.lam) AS b, count(*) AS n
   FROM t CROSS JOIN m JOIN {p}bi i ON t.item_id = i.item_id
@@ -445,7 +448,7 @@ FROM pred GROUP BY genres"""
 
 def _best_sql(src: str, param: str) -> str:
     return f"""
-  SELECT *, rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse ASC NULLS LAST, {param}) = 1 AS is_best
+  SELECT *, rmse IS NOT NULL AND row_number() OVER (ORDER BY round(rmse, 9) ASC NULLS LAST, {param}) = 1 AS is_best
   FROM ({src})"""
 
 
@@ -507,3 +510,14 @@ best AS (SELECT coalesce((SELECT lam FROM full_sweep WHERE is_best), 3.0) AS lam
 v AS ({_score_sql("f", "s_val", "SELECT max_se FROM cut")})
 SELECT lam, max_se, rmse, n, n_unscored, rmse < 0.86490 AS meets_target FROM v"""
 )
+
+FINAL_VALIDATION_DEV_USERS_SQL = (
+    _FULL_BASE
+    + """,
+s_dev AS (SELECT * FROM split WHERE split IN ('train', 'test')),
+best AS (SELECT coalesce((SELECT lam FROM full_sweep WHERE is_best), 3.0) AS lam, (SELECT max_se FROM cut) AS max_se)"""
+    + _effects_sql("f", "SELECT lam FROM best", user_rows="s_dev")
+    + f""",
+v AS ({_score_sql("f", "s_val", "SELECT max_se FROM cut")})
+SELECT lam, max_se, rmse, n, n_unscored, rmse < 0.86490 AS meets_target FROM v"""
+)

@@ -115,7 +115,9 @@ def _genre_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-_GENRE_ORDER = [F.col("avg").asc(), F.col("genres").asc_nulls_last()]
+def _genre_order() -> list:
+    """Ascending mean (equal to nine decimals is a tie), then genre string, null last."""
+    return [F.round("avg", 9).asc(), F.col("genres").asc_nulls_last()]
 
 
 def genre_intervals(stats: DataFrame, z: float = 2.0) -> DataFrame:
@@ -123,7 +125,7 @@ def genre_intervals(stats: DataFrame, z: float = 2.0) -> DataFrame:
     with_ci = stats.withColumns(
         {"lo": F.col("avg") - F.lit(z) * F.col("se"), "hi": F.col("avg") + F.lit(z) * F.col("se")}
     )
-    return rank_groups(with_ci, _GENRE_ORDER).select("genres", "n", "avg", "se", "lo", "hi", "rank")
+    return rank_groups(with_ci, _genre_order()).select("genres", "n", "avg", "se", "lo", "hi", "rank")
 
 
 def genre_rating_intervals(spark: SparkSession, root: str, min_n: int = POPULAR_GENRE_MIN_N) -> DataFrame:
@@ -139,7 +141,7 @@ def genre_rating_intervals_all(spark: SparkSession, root: str) -> DataFrame:
 def rank_by_mean(spark: SparkSession, root: str) -> DataFrame:
     """Genre strings ordered by mean dev rating, ascending."""
     stats = _genre_stats(spark, root)
-    return rank_groups(stats, _GENRE_ORDER).select("genres", "avg", "n", "rank")
+    return rank_groups(stats, _genre_order()).select("genres", "avg", "n", "rank")
 
 
 def genre_count_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -288,7 +290,7 @@ def _intervals_sql(where: str) -> str:
         _GENRE_STATS_SQL
         + f"""
 SELECT genres, n, avg, se, avg - 2 * se AS lo, avg + 2 * se AS hi,
-       row_number() OVER (ORDER BY avg, genres NULLS LAST) AS rank
+       row_number() OVER (ORDER BY round(avg, 9), genres NULLS LAST) AS rank
 FROM gs WHERE {where}"""
     )
 
@@ -296,7 +298,7 @@ FROM gs WHERE {where}"""
 GENRE_RATING_INTERVALS_SQL = _intervals_sql("n >= 30000")
 GENRE_RATING_INTERVALS_ALL_SQL = _intervals_sql("n > 1")
 RANK_BY_MEAN_SQL = (
-    _GENRE_STATS_SQL + "\nSELECT genres, avg, n, row_number() OVER (ORDER BY avg, genres NULLS LAST) AS rank FROM gs"
+    _GENRE_STATS_SQL + "\nSELECT genres, avg, n, row_number() OVER (ORDER BY round(avg, 9), genres NULLS LAST) AS rank FROM gs"
 )
 GENRE_COUNT_BY_YEAR_SQL = (
     _DEV
