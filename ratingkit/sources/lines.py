@@ -32,47 +32,74 @@ def clean_line(value: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(value, "^\\x{FEFF}", ""), "\r+$", "")
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """End a chain of parsing projections.
+
+    Spark pushes a filter on a derived column below the projections that
+    compute it by substituting their expressions, which would re-run the
+    whole parse once per reference inside the filter. Passing the parsed
+    rows through a generator (one struct per row) keeps every later filter
+    on the parsed values themselves.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def _integer_field(text: Column, pattern: str) -> Column:
     """The field as a 64-bit integer, or null when it is not one."""
     return F.when(text.rlike(pattern), text.try_cast("bigint"))
 
 
-def parse_rating_fields(value: Column) -> Column:
-    """Parse one delivered rating line into a struct.
+def with_parsed_rating(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``user_id``, ``item_id``, ``rating``, ``ts`` and ``reason`` parsed from ``value``.
 
-    Fields: ``user_id``, ``item_id``, ``rating``, ``ts`` (null unless the line
-    is accepted) and ``reason`` (null when accepted, else why it was rejected).
-    A line is accepted when the cleaned text has exactly four '::' fields: a
-    signed integer user, an unsigned integer item, a '.'-decimal rating on the
-    half-star scale and an unsigned integer of epoch seconds, each fitting 64
-    bits; blanks around fields are allowed.
+    The fields are null unless the line is accepted; ``reason`` is null when
+    it is accepted, else why it was rejected. A line is accepted when the
+    cleaned text has exactly four '::' fields: a signed integer user, an
+    unsigned integer item, a '.'-decimal rating on the half-star scale and an
+    unsigned integer of epoch seconds, each fitting 64 bits; blanks around
+    fields are allowed.
+
+    Each step is its own projection, so every intermediate (cleaned text,
+    split parts, trimmed fields) is computed once per line.
     """
-    cleaned = clean_line(value)
-    parts = F.split(cleaned, FIELD_SEPARATOR, -1)
-    user_txt = _strip_blanks(F.get(parts, 0))
-    item_txt = _strip_blanks(F.get(parts, 1))
-    rating_txt = _strip_blanks(F.get(parts, 2))
-    ts_txt = _strip_blanks(F.get(parts, 3))
-    user = _integer_field(user_txt, _SIGNED_INT)
-    item = _integer_field(item_txt, _UNSIGNED_INT)
-    rating = F.when(rating_txt.rlike(_DECIMAL), rating_txt.try_cast("double"))
-    ts = _integer_field(ts_txt, _UNSIGNED_INT)
+    keep = df.columns
+    step = df.withColumn("_clean", clean_line(F.col(value)))
+    step = step.withColumn("_parts", F.split("_clean", FIELD_SEPARATOR, -1))
+    step = step.select(
+        *keep,
+        (F.col("_clean") == "").alias("_empty"),
+        F.size("_parts").alias("_n"),
+        *[_strip_blanks(F.get(F.col("_parts"), i)).alias(f"_f{i}") for i in range(4)],
+    )
+    step = step.select(
+        *keep,
+        "_empty",
+        "_n",
+        _integer_field(F.col("_f0"), _SIGNED_INT).alias("_user"),
+        _integer_field(F.col("_f1"), _UNSIGNED_INT).alias("_item"),
+        F.when(F.col("_f2").rlike(_DECIMAL), F.col("_f2").try_cast("double")).alias("_rating"),
+        _integer_field(F.col("_f3"), _UNSIGNED_INT).alias("_ts"),
+    )
     reason = (
-        F.when(cleaned == "", F.lit("empty"))
-        .when(F.size(parts) != 4, F.lit("field_count"))
-        .when(user.isNull(), F.lit("user_id"))
-        .when(item.isNull(), F.lit("item_id"))
-        .when(rating.isNull(), F.lit("rating_format"))
-        .when(~is_valid_rating(rating), F.lit("rating_scale"))
-        .when(ts.isNull(), F.lit("ts"))
+        F.when(F.col("_empty"), F.lit("empty"))
+        .when(F.col("_n") != 4, F.lit("field_count"))
+        .when(F.col("_user").isNull(), F.lit("user_id"))
+        .when(F.col("_item").isNull(), F.lit("item_id"))
+        .when(F.col("_rating").isNull(), F.lit("rating_format"))
+        .when(~is_valid_rating("_rating"), F.lit("rating_scale"))
+        .when(F.col("_ts").isNull(), F.lit("ts"))
     )
-    ok = reason.isNull()
-    return F.struct(
-        F.when(ok, user).alias("user_id"),
-        F.when(ok, item).alias("item_id"),
-        F.when(ok, rating).alias("rating"),
-        F.when(ok, ts).alias("ts"),
-        reason.alias("reason"),
+    step = step.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    return _settled(
+        step.select(
+            *keep,
+            F.when(ok, F.col("_user")).alias("user_id"),
+            F.when(ok, F.col("_item")).alias("item_id"),
+            F.when(ok, F.col("_rating")).alias("rating"),
+            F.when(ok, F.col("_ts")).alias("ts"),
+            "reason",
+        )
     )
 
 
@@ -88,24 +115,19 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     Output: line_id, source, line_no, value, arrived_at, delivery_source,
     user_id, item_id, rating, ts, reason (null for accepted lines).
     """
-    parsed = parse_rating_fields(F.col("value"))
-    return lines.select(
+    base = lines.select(
         "line_id",
         "source",
         "line_no",
         "value",
         "arrived_at",
         delivery_key("source").alias("delivery_source"),
-        parsed["user_id"].alias("user_id"),
-        parsed["item_id"].alias("item_id"),
-        parsed["rating"].alias("rating"),
-        parsed["ts"].alias("ts"),
-        parsed["reason"].alias("reason"),
     )
+    return with_parsed_rating(base)
 
 
-def split_item_fields(value: Column) -> Column:
-    """Split a catalog line into (item_id, title, genres).
+def with_item_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add (item_id, title, genres) split from a catalog line in ``value``.
 
     At most three parts, left to right: any further '::' stays inside the
     genres part and missing parts are ''. The id is the first part read as a
@@ -113,30 +135,22 @@ def split_item_fields(value: Column) -> Column:
     and fits 64 bits ('12.0' gives 12, 'bad' or a byte-order mark give null).
     Title and genres are kept exactly as given.
     """
-    parts = F.split(value, FIELD_SEPARATOR, 3)
-    id_txt = _strip_blanks(F.coalesce(F.get(parts, 0), F.lit("")))
-    as_decimal = F.when(id_txt.rlike(_DECIMAL), id_txt.try_cast("decimal(38,6)"))
-    whole = as_decimal == F.floor(as_decimal)
-    item_id = F.when(whole, as_decimal.try_cast("bigint"))
-    return F.struct(
-        item_id.alias("item_id"),
-        F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
-        F.coalesce(F.get(parts, 2), F.lit("")).alias("genres"),
+    keep = df.columns
+    step = df.withColumn("_parts", F.split(F.col(value), FIELD_SEPARATOR, 3))
+    step = step.select(
+        *keep,
+        _strip_blanks(F.coalesce(F.get(F.col("_parts"), 0), F.lit(""))).alias("_id"),
+        F.coalesce(F.get(F.col("_parts"), 1), F.lit("")).alias("title"),
+        F.coalesce(F.get(F.col("_parts"), 2), F.lit("")).alias("genres"),
     )
+    step = step.withColumn("_num", F.when(F.col("_id").rlike(_DECIMAL), F.col("_id").try_cast("decimal(38,6)")))
+    item_id = F.when(F.col("_num") == F.floor("_num"), F.col("_num").try_cast("bigint"))
+    return _settled(step.select(*keep, item_id.alias("item_id"), "title", "genres"))
 
 
 def parse_title_lines(lines: DataFrame) -> DataFrame:
     """Parse ``title_lines`` rows: line_id, source, line_no, value, item_id, title, genres."""
-    parsed = split_item_fields(F.col("value"))
-    return lines.select(
-        "line_id",
-        "source",
-        "line_no",
-        "value",
-        parsed["item_id"].alias("item_id"),
-        parsed["title"].alias("title"),
-        parsed["genres"].alias("genres"),
-    )
+    return with_item_fields(lines.select("line_id", "source", "line_no", "value"))
 
 
 def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
@@ -160,9 +174,4 @@ def read_item_text(spark: SparkSession, path: str) -> DataFrame:
     Not the CSV reader: catalog lines have no quoting rules, and a title may
     start with a quote or contain further separators.
     """
-    parsed = split_item_fields(F.col("value"))
-    return spark.read.text(path).select(
-        parsed["item_id"].alias("item_id"),
-        parsed["title"].alias("title"),
-        parsed["genres"].alias("genres"),
-    )
+    return with_item_fields(spark.read.text(path)).select("item_id", "title", "genres")
