@@ -119,7 +119,9 @@ def stratified_holdout(
         .withColumn("_take", F.greatest(F.lit(0), F.least(F.col("_cnt"), F.col("_quota") - F.col("_before"))))
         .select(band_col, "_bucket", "_cnt", "_take")
     )
-    joined = rows.join(F.broadcast(plan), [band_col, "_bucket"], "inner")
+    # Every row's bucket is in the plan; a left join keeps Spark from adding a
+    # not-null filter that would hash each row a second time.
+    joined = rows.join(F.broadcast(plan), [band_col, "_bucket"], "left")
     settled = joined.where((F.col("_take") == 0) | (F.col("_take") == F.col("_cnt"))).withColumn(
         held_col, F.col("_take") > 0
     )

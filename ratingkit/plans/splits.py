@@ -45,16 +45,22 @@ def build_three_way_split(enriched: DataFrame, config: SplitConfig = DEFAULT_SPL
 
     Besides ``split`` the result keeps, for audits, each step's band and
     held-out flag before repair: ``outer_band``, ``outer_held``,
-    ``inner_band`` and ``inner_held`` (null for validation rows).
+    ``inner_band`` and ``inner_held`` (null for validation rows). Each step
+    is written before the next reads it, so no step is computed twice.
     """
-    outer = stratified_holdout(
-        enriched, config.p_validation, config.outer_salt, held_col="outer_held", band_col="outer_band"
+    rows = materialize(enriched, "split_input")
+    outer = materialize(
+        stratified_holdout(
+            rows, config.p_validation, config.outer_salt, held_col="outer_held", band_col="outer_band"
+        ),
+        "split_outer",
     ).withColumn("_validation", F.col("outer_held"))
     step1 = materialize(repair_holdout(outer, held_col="_validation"), "split_step1")
 
     dev = step1.where(~F.col("_validation")).drop("_validation")
-    inner = stratified_holdout(
-        dev, config.p_test, config.inner_salt, held_col="inner_held", band_col="inner_band"
+    inner = materialize(
+        stratified_holdout(dev, config.p_test, config.inner_salt, held_col="inner_held", band_col="inner_band"),
+        "split_inner",
     ).withColumn("_test", F.col("inner_held"))
     repaired = repair_holdout(inner, held_col="_test")
     dev_rows = repaired.withColumn("split", F.when(F.col("_test"), F.lit(TEST)).otherwise(F.lit(TRAIN))).drop(
