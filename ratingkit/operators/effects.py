@@ -5,8 +5,9 @@ starting from ``r = rating - mu``, for each key in order
 ``b[key] = sum(r) / (n + lam)`` and ``r -= b[key]``. Effects are fitted once, in
 order, with one shared penalty.
 
-A whole penalty grid is fitted in one pass: effect tables hold an array ``b``
-with one entry per penalty, and each aggregate carries one sum per penalty.
+A whole penalty grid is fitted in one pass: effect tables hold one column
+``b_k`` per penalty, and each aggregate carries one sum per penalty. Flat
+columns keep the tables columnar on disk, which nested arrays would not.
 The number of jobs and shuffles therefore does not depend on the grid, and
 the fact table is never multiplied by it.
 
@@ -59,8 +60,9 @@ FOUR_EFFECTS = (ITEM, USER, DAY, GENRE)
 class EffectsFit:
     """A fitted model: the training mean and one effect table per key.
 
-    Each table has the key column, ``n`` (training rows with that key), ``b``
-    (array, one effect per penalty in ``lams``) and, for gated effects, ``se``.
+    Each table has the key column, ``n`` (training rows with that key),
+    ``b_0 .. b_{K-1}`` (one effect per penalty in ``lams``) and, for gated
+    effects, ``se``.
     """
 
     mu: float
@@ -70,11 +72,12 @@ class EffectsFit:
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, column: str, lam_index: int | None = 0) -> DataFrame:
-        """Effect table of ``column``; with ``lam_index`` the array is reduced to a scalar ``b``."""
+        """Effect table of ``column``; with ``lam_index`` only that penalty's effect, as ``b``."""
         t = self.tables[column]
         if lam_index is None:
             return t
-        return t.withColumn("b", F.col("b")[lam_index])
+        keep = [c for c in t.columns if not c.startswith("b_")]
+        return t.select(*keep, F.col(f"b_{lam_index}").alias("b"))
 
 
 def _key_cond(effect: Effect, alias: str) -> Column:
@@ -84,16 +87,18 @@ def _key_cond(effect: Effect, alias: str) -> Column:
 
 
 def _attach(rows: DataFrame, fit_table: DataFrame, effect: Effect, tag: str, with_se: bool = False) -> DataFrame:
-    """Left-join one effect table onto ``rows``, adding ``_b{tag}`` (and ``_se{tag}``)."""
-    cols = [F.col(effect.column).alias(f"_k{tag}"), F.col("b").alias(f"_b{tag}")]
+    """Left-join one effect table onto ``rows``, adding ``_b{tag}_{k}`` (and ``_se{tag}``)."""
+    effect_cols = [c for c in fit_table.columns if c.startswith("b_")]
+    cols = [F.col(effect.column).alias(f"_k{tag}"), *[F.col(c).alias(f"_b{tag}_{c[2:]}") for c in effect_cols]]
     if with_se:
         cols.append(F.col("se").alias(f"_se{tag}"))
     t = fit_table.select(*cols)
     return rows.join(t, _key_cond(effect, f"_k{tag}"), "left").drop(f"_k{tag}")
 
 
-def _shrunk(sums: list[Column], n: Column, lams: Sequence[float]) -> Column:
-    return F.array(*[s / (n + F.lit(float(lam))) for s, lam in zip(sums, lams, strict=True)])
+def _shrunk(sums: list[Column], n: Column, lams: Sequence[float]) -> list[Column]:
+    pairs = enumerate(zip(sums, lams, strict=True))
+    return [(s / (n + F.lit(float(lam)))).alias(f"b_{k}") for k, (s, lam) in pairs]
 
 
 def _fit_key(rows: DataFrame, effect: Effect, residuals: list[Column] | None, lams: Sequence[float]) -> DataFrame:
@@ -107,7 +112,7 @@ def _fit_key(rows: DataFrame, effect: Effect, residuals: list[Column] | None, la
             *[F.sum(r).alias(f"_s{k}") for k, r in enumerate(residuals)],
         )
         sums = [F.col(f"_s{k}") for k in range(len(lams))]
-    return agg.select(effect.column, "n", _shrunk(sums, F.col("n"), lams).alias("b"))
+    return agg.select(effect.column, "n", *_shrunk(sums, F.col("n"), lams))
 
 
 def _raw_se(train: DataFrame, effect: Effect) -> DataFrame:
@@ -165,7 +170,7 @@ def fit_effects(
         for k in range(len(lams)):
             r = F.col("_r0")
             for j in range(len(fitted)):
-                r = r - F.col(f"_b{j}")[k]
+                r = r - F.col(f"_b{j}_{k}")
             res.append(r)
         return rows, res
 
@@ -196,13 +201,13 @@ def fit_effects(
             for k in range(len(lams)):
                 s = F.col(f"_s{k}")
                 for j in range(len(done)):
-                    s = s - F.col("n") * F.col(f"_bc{j}")[k]
+                    s = s - F.col("n") * F.col(f"_bc{j}_{k}")
                 sums.append(F.sum(s).alias(f"_t{k}"))
             agg = c.groupBy(e.column).agg(F.sum("n").alias("n"), *sums)
             table = agg.select(
                 e.column,
                 F.col("n").cast("bigint").alias("n"),
-                _shrunk([F.col(f"_t{k}") for k in range(len(lams))], F.col("n"), lams).alias("b"),
+                *_shrunk([F.col(f"_t{k}") for k in range(len(lams))], F.col("n"), lams),
             )
             if e.gated:
                 table = _with_se(table, _raw_se(train, e), e)
@@ -238,19 +243,21 @@ def predictions(
     missing = F.lit(False)
     for j, e in enumerate(effects):
         if e.unseen == "null":
-            missing = missing | F.col(f"_bp{j}").isNull()
+            missing = missing | F.col(f"_bp{j}_0").isNull()
     cols = {"_unscored": missing}
     for k, cfg in enumerate(configs):
         pred = F.lit(fit.mu)
         for j, e in enumerate(effects):
-            term = F.col(f"_bp{j}")[cfg.lam_index]
+            term = F.col(f"_bp{j}_{cfg.lam_index}")
             if e.gated and cfg.max_se is not None:
                 term = F.when(F.col(f"_sep{j}") <= F.lit(float(cfg.max_se)), term)
             if e.unseen == "zero" or e.gated:
                 term = F.coalesce(term, F.lit(0.0))
             pred = pred + term
         cols[f"_pred{k}"] = F.when(~missing, pred)
-    drop = [c for j, e in enumerate(effects) for c in (f"_bp{j}", f"_sep{j}")]
+    n_lams = len(fit.lams)
+    drop = [f"_bp{j}_{k}" for j in range(len(effects)) for k in range(n_lams)]
+    drop += [f"_sep{j}" for j in range(len(effects))]
     return out.withColumns(cols).drop(*drop)
 
 

@@ -83,10 +83,10 @@ def test_effect_fractions(fitted, column, lam_index, expected):
 
 def test_genre_effects_and_standard_errors(fitted):
     rows = {r["genres"]: r for r in fitted.table("genres", None).collect()}
-    assert rows["A|B"]["b"][0] == pytest.approx(1 / 20)
-    assert rows["C"]["b"][0] == pytest.approx(-1 / 12)
-    assert rows["A|B"]["b"][1] == pytest.approx(117 / 1400)
-    assert rows["C"]["b"][1] == pytest.approx(311 / 3500)
+    assert rows["A|B"]["b_0"] == pytest.approx(1 / 20)
+    assert rows["C"]["b_0"] == pytest.approx(-1 / 12)
+    assert rows["A|B"]["b_1"] == pytest.approx(117 / 1400)
+    assert rows["C"]["b_1"] == pytest.approx(311 / 3500)
     assert rows["A|B"]["se"] == pytest.approx(0.538516, abs=1e-6)
     assert rows["C"]["se"] == 0.0
     assert rows["D"]["se"] is None
@@ -154,5 +154,5 @@ def test_item_effect_is_group_mean_at_zero_penalty(spark):
     fit = fit_effects(_frame(spark, TRAIN), (ITEM,), [0.0, 1.0, 5.0], name="fixture_item")
     rows = fit.table("item_id", None).collect()
     for r in rows:
-        b0, b1, b5 = r["b"]
+        b0, b1, b5 = r["b_0"], r["b_1"], r["b_2"]
         assert abs(b1) <= abs(b0) + 1e-15 and abs(b5) <= abs(b1) + 1e-15
