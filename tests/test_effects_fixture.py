@@ -156,3 +156,16 @@ def test_item_effect_is_group_mean_at_zero_penalty(spark):
     for r in rows:
         b0, b1, b5 = r["b_0"], r["b_1"], r["b_2"]
         assert abs(b1) <= abs(b0) + 1e-15 and abs(b5) <= abs(b1) + 1e-15
+
+
+def test_estimator_matches_the_fit(spark):
+    from pyspark.ml import Pipeline
+
+    from ratingkit.operators.estimator import AdditiveEffects
+
+    model = Pipeline(stages=[AdditiveEffects(lam=3.0, maxSE=1.0)]).fit(_frame(spark, TRAIN))
+    out = model.transform(_frame(spark, TEST)).orderBy("user_id").collect()
+    by_user = {r["user_id"]: r["prediction"] for r in out}
+    assert by_user == pytest.approx({1: 3.105238, 2: 3.605048, 3: 3.066905}, abs=1e-6)
+    err = model.stages[0].evaluate(_frame(spark, TEST)).first()
+    assert err["rmse"] == pytest.approx(0.642148, abs=1e-6)
