@@ -7,7 +7,7 @@ keep the catalog and the log current as raw text lines are delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingkit.functions.columns import is_valid_rating, rating_id, utc_day
@@ -69,6 +69,34 @@ def rating_quarantine(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rating_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid bulk-log rows per rejection reason, with their share of all rows.
+
+    ``reason`` is the first failed check: ``rating_null``, ``rating_scale``
+    (off the half-star scale or NaN), ``ts_null``. ``n_rows`` counts every
+    copy, ``n_distinct_rows`` rows equal in all four columns once. Totals come
+    from one map-side-combined aggregate over at most four groups; the
+    distinct count only shuffles the quarantined rows.
+    """
+    ratings = read_table(spark, root, "ratings")
+    totals = ratings.groupBy(rating_rejection_reason().alias("reason")).agg(F.count(F.lit(1)).alias("n_rows"))
+    all_rows = Window.partitionBy()
+    totals = totals.withColumn("share_of_rows", F.col("n_rows") / F.sum("n_rows").over(all_rows))
+    distinct = (
+        rating_quarantine(spark, root)
+        .select("reason", *RATING_COLUMNS)
+        .distinct()
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    )
+    return totals.where(F.col("reason").isNotNull()).join(distinct, "reason", "left").select(
+        "reason",
+        "n_rows",
+        F.coalesce(F.col("n_distinct_rows"), F.lit(0)).cast("bigint").alias("n_distinct_rows"),
+        "share_of_rows",
+    )
+
+
 def rating_times(spark: SparkSession, root: str) -> DataFrame:
     """Each valid rating's epoch seconds as a UTC instant and its UTC day."""
     return rating_view(spark, root).select(
@@ -316,6 +344,25 @@ WHERE item_id NOT IN (SELECT item_id FROM titles)
 GROUP BY item_id
 """
 
+RATING_QUARANTINE_REPORT_SQL = """
+WITH tagged AS (
+  SELECT *,
+         CASE WHEN rating IS NULL THEN 'rating_null'
+              WHEN isnan(rating) OR rating < 0.5 OR rating > 5 OR rating * 2 <> floor(rating * 2)
+                THEN 'rating_scale'
+              WHEN ts IS NULL THEN 'ts_null'
+         END AS reason
+  FROM ratings
+)
+SELECT reason, count(*) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT user_id, item_id, rating, ts FROM tagged t2
+                              WHERE t2.reason = t.reason)) AS n_distinct_rows,
+       count(*) / (SELECT count(*) FROM ratings) AS share_of_rows
+FROM tagged t
+WHERE reason IS NOT NULL
+GROUP BY reason
+"""
+
 RATING_TIMES_SQL = f"""
 SELECT rating_id, ts, to_timestamp(ts) AS rated_at, day
 FROM ({RATING_VIEW_SQL}) v

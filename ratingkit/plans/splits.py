@@ -166,6 +166,19 @@ def cold_start_repair(spark: SparkSession, root: str) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull()).select("rating_id", "user_id", "item_id", "rating", "reason")
 
 
+def inner_cold_start_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Inner-holdout (test) rows whose user or item would be unseen in train.
+
+    The second split step draws its holdout from dev; these are the rows it
+    moves back to train, with the first unseen key as ``reason``.
+    """
+    dev = split_table(spark, root).where(F.col("split") != VALIDATION)
+    held = dev.where(F.col("inner_held"))
+    rest = dev.where(~F.col("inner_held"))
+    flagged = unseen_in(held, rest, ("item_id", "user_id"), "reason")
+    return flagged.where(F.col("reason").isNotNull()).select("rating_id", "user_id", "item_id", "rating", "reason")
+
+
 def holdout_keys_in_train(spark: SparkSession, root: str) -> DataFrame:
     """Semi-join check of the inner holdout before repair.
 
@@ -265,6 +278,14 @@ FROM o
 WHERE held_out AND (item_id NOT IN (SELECT item_id FROM rest) OR user_id NOT IN (SELECT user_id FROM rest))
 """
 
+INNER_COLD_START_REPAIR_SQL = THREE_WAY_SPLIT_CTE + """
+SELECT rating_id, user_id, item_id, rating,
+       CASE WHEN item_id NOT IN (SELECT item_id FROM i_rest) THEN 'item' ELSE 'user' END AS reason
+FROM i
+WHERE inner_held
+  AND (item_id NOT IN (SELECT item_id FROM i_rest) OR user_id NOT IN (SELECT user_id FROM i_rest))
+"""
+
 HOLDOUT_KEYS_IN_TRAIN_SQL = THREE_WAY_SPLIT_CTE + """
 SELECT rating_id, user_id, item_id,
        item_id IN (SELECT item_id FROM i_rest) AND user_id IN (SELECT user_id FROM i_rest) AS kept

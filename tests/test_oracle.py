@@ -14,6 +14,7 @@ CASES = [
     (data.enriched_ratings, data.ENRICHED_RATINGS_SQL),
     (data.unmatched_ratings, data.UNMATCHED_RATINGS_SQL),
     (data.repeated_ratings_report, data.REPEATED_RATINGS_REPORT_SQL),
+    (data.rating_quarantine_report, data.RATING_QUARANTINE_REPORT_SQL),
     (data.ingest_rating_lines, data.INGEST_RATING_LINES_SQL),
     (data.ingest_title_lines, data.INGEST_TITLE_LINES_SQL),
     (data.catalog_upsert, data.CATALOG_UPSERT_SQL),
@@ -22,6 +23,7 @@ CASES = [
     (splits.three_way_split, splits.THREE_WAY_SPLIT_SQL),
     (splits.stratified_split, splits.STRATIFIED_SPLIT_SQL),
     (splits.cold_start_repair, splits.COLD_START_REPAIR_SQL),
+    (splits.inner_cold_start_repair, splits.INNER_COLD_START_REPAIR_SQL),
     (splits.holdout_keys_in_train, splits.HOLDOUT_KEYS_IN_TRAIN_SQL),
     (splits.split_summary, splits.SPLIT_SUMMARY_SQL),
     (profiling.count_distinct_keys, profiling.COUNT_DISTINCT_KEYS_SQL),
