@@ -239,6 +239,41 @@ def best_lambda_full(spark: SparkSession, root: str) -> float:
     return _best(tune_lambda_full(spark, root), "lam", DEFAULT_LAM)
 
 
+_EFFECT_LABELS = {"item_id": "item", "user_id": "user", "day": "day", "genres": "genre"}
+
+
+def effects_by_penalty(spark: SparkSession, root: str) -> DataFrame:
+    """Item, user, day and genre effects of the four-effect fit at every penalty of the grid.
+
+    One row per (effect, key, penalty): ``b`` is the shrunk effect, ``n`` the
+    key's training rows and ``se`` the genre's raw-rating standard error (null
+    for the other effects). ``key`` is the key as text (a date as yyyy-MM-dd; a
+    null genre string stays null). The fit is the one the penalty sweep uses,
+    whose tables already hold one column per penalty, so this only unpivots them.
+    """
+    fit = _fit(spark, root, FOUR_EFFECTS, LAMBDA_GRID)
+    parts = []
+    for column, label in _EFFECT_LABELS.items():
+        t = fit.table(column, None)
+        se = F.col("se") if "se" in t.columns else F.lit(None).cast("double")
+        per_lam = F.array(
+            *[F.struct(F.lit(lam).alias("lam"), F.col(f"b_{k}").alias("b")) for k, lam in enumerate(fit.lams)]
+        )
+        parts.append(
+            t.select(
+                F.lit(label).alias("effect"),
+                F.col(column).cast("string").alias("key"),
+                F.col("n").cast("bigint").alias("n"),
+                se.alias("se"),
+                F.inline(per_lam),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("effect", "key", "lam", "b", "n", "se")
+
+
 def argmin_param(spark: SparkSession, root: str) -> DataFrame:
     """The winning penalty and its error from the item + user sweep (nulls ignored)."""
     sweep = tune_lambda_item_user(spark, root).where(F.col("rmse").isNotNull())
@@ -479,6 +514,16 @@ full_sweep AS ({_best_sql(_score_sql("", "s_test", "SELECT max_se FROM cut"), "l
 
 TUNE_LAMBDA_FULL_SQL = _FULL_BASE + "\nSELECT lam, max_se, rmse, n_unscored, is_best FROM full_sweep"
 
+EFFECTS_BY_PENALTY_SQL = (
+    _MODEL_BASE
+    + _effects_sql("", _LAMBDA_GRID_SQL)
+    + """
+SELECT 'item' AS effect, CAST(item_id AS VARCHAR) AS key, lam, b, n, CAST(NULL AS DOUBLE) AS se FROM bi
+UNION ALL SELECT 'user', CAST(user_id AS VARCHAR), lam, b, n, NULL FROM bu
+UNION ALL SELECT 'day', CAST(day AS VARCHAR), lam, b, n, NULL FROM bt
+UNION ALL SELECT 'genre', genres, lam, b, n, se FROM bg"""
+)
+
 ARGMIN_PARAM_SQL = (
     _MODEL_BASE
     + _effects_sql("", _LAMBDA_GRID_SQL)

@@ -59,6 +59,7 @@ CASES = [
     (models.tune_se_cutoff, models.TUNE_SE_CUTOFF_SQL),
     (models.tune_lambda_full, models.TUNE_LAMBDA_FULL_SQL),
     (models.argmin_param, models.ARGMIN_PARAM_SQL),
+    (models.effects_by_penalty, models.EFFECTS_BY_PENALTY_SQL),
     (models.model_leaderboard, models.MODEL_LEADERBOARD_SQL),
     (models.final_validation, models.FINAL_VALIDATION_SQL),
     (models.final_validation_dev_users, models.FINAL_VALIDATION_DEV_USERS_SQL),
