@@ -70,11 +70,11 @@ def global_mean(spark: SparkSession, root: str) -> DataFrame:
 
 def mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     """RMSE on test of predicting every rating by the training mean."""
-    mu = train_rows(spark, root).agg(F.avg("rating").alias("mu"))
-    scored = test_rows(spark, root).select("rating").crossJoin(F.broadcast(mu))
-    return scored.agg(
-        F.first("mu").alias("mu"),
-        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("mu"), 2))).alias("rmse"),
+    mu = train_rows(spark, root).agg(F.avg("rating")).first()[0]
+    mu_col = F.lit(mu).cast("double")
+    return test_rows(spark, root).agg(
+        mu_col.alias("mu"),
+        F.sqrt(F.avg(F.pow(F.col("rating") - mu_col, 2))).alias("rmse"),
         F.count(F.lit(1)).alias("n"),
     )
 
