@@ -21,7 +21,7 @@ to the next, by effects that are constant on the row's cell.
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -79,6 +79,21 @@ class EffectsFit:
         keep = [c for c in t.columns if not c.startswith("b_")]
         return t.select(*keep, F.col(f"b_{lam_index}").alias("b"))
 
+    def restrict(self, n_effects: int, lams: Sequence[float]) -> EffectsFit:
+        """The first ``n_effects`` effects at the penalties ``lams``, each one of ``self.lams``.
+
+        Effects are fitted in order and every penalty column independently, so
+        this is the fit those effects and penalties would get on their own.
+        """
+        idx = [self.lams.index(float(lam)) for lam in lams]
+        effects = self.effects[:n_effects]
+        tables = {}
+        for e in effects:
+            t = self.tables[e.column]
+            keep = [c for c in t.columns if not c.startswith("b_")]
+            tables[e.column] = t.select(*keep, *[F.col(f"b_{i}").alias(f"b_{j}") for j, i in enumerate(idx)])
+        return EffectsFit(self.mu, self.n, tuple(float(lam) for lam in lams), effects, tables)
+
 
 def _key_cond(effect: Effect, alias: str) -> Column:
     if effect.nullable:
@@ -133,22 +148,31 @@ def fit_effects(
     lams: Sequence[float],
     inputs: dict[str, DataFrame] | None = None,
     name: str = "effects",
+    prefit: EffectsFit | None = None,
 ) -> EffectsFit:
     """Fit ``effects`` in order on ``train`` for every penalty in ``lams``.
 
     ``train`` needs ``rating`` and every key column, with no null rating.
     ``inputs`` may give another row set for a non-compact effect (for instance
     user effects fitted on more rows); ``mu`` always comes from ``train``.
+    ``prefit`` may hold the first effects already fitted on the same rows at
+    the same penalties; only the remaining effects are then fitted.
     Every effect table is written out, which keeps each plan short.
     """
     effects = tuple(effects)
     lams = tuple(float(x) for x in lams)
     inputs = inputs or {}
-    stats = train.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n")).first()
-    mu = float(stats["mu"]) if stats["mu"] is not None else 0.0
-    fit = EffectsFit(mu=mu, n=int(stats["n"]), lams=lams, effects=effects)
+    if prefit is not None:
+        if prefit.lams != lams or effects[: len(prefit.effects)] != prefit.effects:
+            raise ValueError("prefit must cover a prefix of the effects at the same penalties")
+        fit = EffectsFit(mu=prefit.mu, n=prefit.n, lams=lams, effects=effects, tables=dict(prefit.tables))
+    else:
+        stats = train.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n")).first()
+        mu = float(stats["mu"]) if stats["mu"] is not None else 0.0
+        fit = EffectsFit(mu=mu, n=int(stats["n"]), lams=lams, effects=effects)
     if fit.n == 0:
         raise ValueError("cannot fit effects on an empty training set")
+    mu = fit.mu
     n_tail = 0
     for e in reversed(effects):
         if not e.compact:
@@ -175,6 +199,9 @@ def fit_effects(
         return rows, res
 
     for e in head:
+        if e.column in fit.tables:
+            fitted.append(e)
+            continue
         rows, res = residual_rows(inputs.get(e.column, train))
         table = _fit_key(rows, e, res, lams)
         if e.gated:
@@ -182,7 +209,8 @@ def fit_effects(
         fit.tables[e.column] = materialize(table, f"{name}_{e.column}")
         fitted.append(e)
 
-    if tail:
+    done: list[Effect] = [e for e in tail if e.column in fit.tables]
+    if len(done) < len(tail):
         rows, res = residual_rows(train)
         if res is None:
             res = [F.col("_r0")] * len(lams)
@@ -192,8 +220,7 @@ def fit_effects(
             ),
             f"{name}_cells",
         )
-        done: list[Effect] = []
-        for e in tail:
+        for e in tail[len(done) :]:
             c = cells
             for j, prev in enumerate(done):
                 c = _attach(c, fit.tables[prev.column], prev, f"c{j}")
@@ -322,15 +349,46 @@ def score_grid(
 
 
 _fit_lock = threading.Lock()
-_fits: dict[tuple, EffectsFit] = {}
+_fits: dict[tuple, list[EffectsFit]] = {}
+
+
+def _common_prefix(a: Sequence[Effect], b: Sequence[Effect]) -> int:
+    n = 0
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        n += 1
+    return n
 
 
-def cached_fit(key: tuple, build) -> EffectsFit:
-    """Fit once per application and ``key``; the tables are already written."""
+def shared_fit(
+    scope: tuple,
+    effects: Sequence[Effect],
+    lams: Sequence[float],
+    build: Callable[[EffectsFit | None], EffectsFit],
+) -> EffectsFit:
+    """A fit of ``effects`` at ``lams`` on the rows that ``scope`` names, reusing earlier fits.
+
+    Fits made in the same ``scope`` (same application, input and training
+    rows) are kept. If one covers the requested effects as a prefix and every
+    requested penalty, its tables are projected and nothing is fitted.
+    Otherwise the longest such prefix is handed to ``build`` as ``prefit`` and
+    only the remaining effects are fitted.
+    """
+    effects = tuple(effects)
+    lams = tuple(float(x) for x in lams)
+    with _fit_lock:
+        known = list(_fits.get(scope, ()))
+    best_len, best = 0, None
+    for f in known:
+        if not set(lams) <= set(f.lams):
+            continue
+        p = _common_prefix(f.effects, effects)
+        if p > best_len:
+            best_len, best = p, f
+    if best is not None and best_len == len(effects):
+        return best.restrict(best_len, lams)
+    fit = build(best.restrict(best_len, lams) if best is not None else None)
     with _fit_lock:
-        hit = _fits.get(key)
-    if hit is None:
-        hit = build()
-        with _fit_lock:
-            _fits[key] = hit
-    return hit
+        _fits.setdefault(scope, []).append(fit)
+    return fit

@@ -18,11 +18,11 @@ from ratingkit.operators.effects import (
     ITEM_USER,
     EffectsFit,
     ScoreConfig,
-    cached_fit,
     fit_effects,
     predictions,
     rmse,
     score_grid,
+    shared_fit,
 )
 from ratingkit.plans.splits import (
     THREE_WAY_SPLIT_CTE,
@@ -50,14 +50,20 @@ METHOD_NAMES = (
 
 
 def _fit(spark: SparkSession, root: str, effects, lams, variant: str = "train") -> EffectsFit:
-    key = (spark.sparkContext.applicationId, input_key(root), tuple(effects), tuple(lams), variant)
+    """The fit of ``effects`` at ``lams``, shared with every job of the application.
 
-    def build() -> EffectsFit:
+    The 41-penalty sweeps hold every single-penalty fit of the same effects,
+    and a longer effect list starts from a shorter one's tables, so each
+    effect table is fitted once per set of penalties and training rows.
+    """
+    scope = (spark.sparkContext.applicationId, input_key(root), variant)
+
+    def build(prefit: EffectsFit | None) -> EffectsFit:
         train = train_rows(spark, root)
         inputs = {"user_id": dev_rows(spark, root)} if variant == "dev_users" else None
-        return fit_effects(train, effects, lams, inputs=inputs, name=f"fit_{variant}")
+        return fit_effects(train, effects, lams, inputs=inputs, name=f"fit_{variant}", prefit=prefit)
 
-    return cached_fit(key, build)
+    return shared_fit(scope, effects, lams, build)
 
 
 # ---------------------------------------------------------------- effects

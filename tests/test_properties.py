@@ -193,3 +193,45 @@ def test_rating_log_append_is_idempotent(spark):
     once = data.append_rating_log(view, lines)
     twice = data.append_rating_log(once, lines)
     assert once.count() == twice.count()
+
+
+def _effect_rows(fit, column, lam):
+    b = fit.table(column, fit.lams.index(lam)).select(column, "n", "b")
+    return {tuple(r[:2]): r["b"] for r in b.collect()}
+
+
+def test_shared_fits_equal_fresh_fits(spark):
+    from ratingkit.operators.effects import FOUR_EFFECTS, ITEM_USER, fit_effects, shared_fit
+
+    rows = [
+        # user, item, rating, day, genres; a null genre string and a one-row item on purpose
+        (1, 10, 4.0, "2001-01-01", "Drama"),
+        (1, 11, 3.5, "2001-01-02", "Comedy|Drama"),
+        (2, 10, 5.0, "2001-01-01", "Drama"),
+        (2, 12, 1.0, "2001-01-03", None),
+        (3, 11, 2.5, "2001-01-02", "Comedy|Drama"),
+        (3, 10, 4.5, "2001-01-03", "Drama"),
+        (4, 13, 3.0, "2001-01-03", None),
+    ]
+    train = spark.createDataFrame(rows, "user_id long, item_id long, rating double, day string, genres string")
+    train = train.withColumn("day", F.to_date("day"))
+    grid = (0.0, 1.0, 3.0)
+    scope = ("test", id(train))
+
+    def build(effects, lams):
+        return lambda prefit: fit_effects(train, effects, lams, name="shared", prefit=prefit)
+
+    shared_fit(scope, ITEM_USER, grid, build(ITEM_USER, grid))
+    started = shared_fit(scope, FOUR_EFFECTS, grid, build(FOUR_EFFECTS, grid))
+    projected = shared_fit(scope, FOUR_EFFECTS, (3.0,), build(FOUR_EFFECTS, (3.0,)))
+    fresh = fit_effects(train, FOUR_EFFECTS, grid, name="fresh")
+    for e in FOUR_EFFECTS:
+        for lam in grid:
+            want = _effect_rows(fresh, e.column, lam)
+            got = _effect_rows(started, e.column, lam)
+            assert want.keys() == got.keys()
+            assert all(math.isclose(want[k], got[k], rel_tol=1e-12, abs_tol=1e-12) for k in want)
+        want = _effect_rows(fresh, e.column, 3.0)
+        got = _effect_rows(projected, e.column, 3.0)
+        assert all(math.isclose(want[k], got[k], rel_tol=1e-12, abs_tol=1e-12) for k in want)
+    assert projected.lams == (3.0,) and projected.mu == fresh.mu
