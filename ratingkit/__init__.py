@@ -2,7 +2,7 @@
 
 Reads user-item rating logs and their item catalog, validates and splits them,
 profiles them and fits regularized additive-effects models (item, user, day and
-genre effects) tuned by grid search and judged by RMSE. Every job is a Spark
+genre effects) tuned by grid search and scored by RMSE. Every job is a Spark
 DataFrame plan; see ``ratingkit.plans`` for the jobs and ``ratingkit.operators``
 for the reusable building blocks.
 """
