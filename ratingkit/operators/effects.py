@@ -130,7 +130,7 @@ def _fit_key(rows: DataFrame, effect: Effect, residuals: list[Column] | None, la
     return agg.select(effect.column, "n", *_shrunk(sums, F.col("n"), lams))
 
 
-def _raw_se(train: DataFrame, effect: Effect) -> DataFrame:
+def raw_se(train: DataFrame, effect: Effect) -> DataFrame:
     """Standard error of the raw rating per key: stddev_samp / sqrt(n), null for one row."""
     return train.groupBy(effect.column).agg(
         (F.stddev_samp("rating") / F.sqrt(F.count(F.lit(1)))).alias("se")
@@ -149,6 +149,7 @@ def fit_effects(
     inputs: dict[str, DataFrame] | None = None,
     name: str = "effects",
     prefit: EffectsFit | None = None,
+    se_tables: dict[str, DataFrame] | None = None,
 ) -> EffectsFit:
     """Fit ``effects`` in order on ``train`` for every penalty in ``lams``.
 
@@ -157,11 +158,19 @@ def fit_effects(
     user effects fitted on more rows); ``mu`` always comes from ``train``.
     ``prefit`` may hold the first effects already fitted on the same rows at
     the same penalties; only the remaining effects are then fitted.
+    ``se_tables`` may give a gated effect's ``raw_se`` table of ``train``, which
+    depends on neither the penalties nor the other effects and can be shared.
     Every effect table is written out, which keeps each plan short.
     """
     effects = tuple(effects)
     lams = tuple(float(x) for x in lams)
     inputs = inputs or {}
+    known_se = se_tables or {}
+
+    def se_table(e: Effect) -> DataFrame:
+        given = known_se.get(e.column)
+        return given if given is not None else raw_se(train, e)
+
     if prefit is not None:
         if prefit.lams != lams or effects[: len(prefit.effects)] != prefit.effects:
             raise ValueError("prefit must cover a prefix of the effects at the same penalties")
@@ -205,7 +214,7 @@ def fit_effects(
         rows, res = residual_rows(inputs.get(e.column, train))
         table = _fit_key(rows, e, res, lams)
         if e.gated:
-            table = _with_se(table, _raw_se(train, e), e)
+            table = _with_se(table, se_table(e), e)
         fit.tables[e.column] = materialize(table, f"{name}_{e.column}")
         fitted.append(e)
 
@@ -237,7 +246,7 @@ def fit_effects(
                 *_shrunk([F.col(f"_t{k}") for k in range(len(lams))], F.col("n"), lams),
             )
             if e.gated:
-                table = _with_se(table, _raw_se(train, e), e)
+                table = _with_se(table, se_table(e), e)
             fit.tables[e.column] = materialize(table, f"{name}_{e.column}")
             done.append(e)
     return fit

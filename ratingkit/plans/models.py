@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from ratingkit.operators.effects import (
     DAY,
     FOUR_EFFECTS,
+    GENRE,
     ITEM,
     ITEM_USER,
     EffectsFit,
     ScoreConfig,
     fit_effects,
     predictions,
+    raw_se,
     rmse,
     rmse_column,
     score_grid,
@@ -62,11 +64,25 @@ def _fit(spark: SparkSession, root: str, effects, lams, variant: str = "train")
     def build(prefit: EffectsFit | None) -> EffectsFit:
         train = train_rows(spark, root)
         inputs = {"user_id": dev_rows(spark, root)} if variant == "dev_users" else None
-        return fit_effects(train, effects, lams, inputs=inputs, name=f"fit_{variant}", prefit=prefit)
+        se = {GENRE.column: genre_se(spark, root)} if GENRE in effects else None
+        return fit_effects(
+            train, effects, lams, inputs=inputs, name=f"fit_{variant}", prefit=prefit, se_tables=se
+        )
 
     return shared_fit(scope, effects, lams, build)
 
 
+def genre_se(spark: SparkSession, root: str) -> DataFrame:
+    """Raw-rating standard error per genre string on train, written once per session.
+
+    Every fit with the gated genre effect needs it; it depends only on the
+    training rows, so one pass serves them all.
+    """
+    return cached_table(
+        spark, ("genre_se", input_key(root)), lambda: raw_se(train_rows(spark, root), GENRE), "genre_se"
+    )
+
+
 # ---------------------------------------------------------------- effects
 
 
