@@ -383,7 +383,7 @@ SELECT (SELECT sum(copies) FROM copies)::BIGINT AS n_rows,
 """
 
 _PARSED_RATING_LINES_SQL = r"""
-SELECT line_id, source, line_no, arrived_at,
+SELECT line_id, source, line_no, value, arrived_at,
        regexp_replace(source, '\.retry$', '') AS delivery_source,
        parts, cleaned,
        trim(parts[1], ' \t') AS u, trim(parts[2], ' \t') AS i,
@@ -395,7 +395,7 @@ FROM (
 )
 """
 
-INGEST_RATING_LINES_SQL = rf"""
+_TYPED_RATING_LINES_SQL = rf"""
 WITH p AS ({_PARSED_RATING_LINES_SQL}),
 typed AS (
   SELECT *,
@@ -404,7 +404,9 @@ typed AS (
     CASE WHEN regexp_full_match(r, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(r AS DOUBLE) END AS rating,
     CASE WHEN regexp_full_match(t, '[0-9]+') THEN TRY_CAST(t AS BIGINT) END AS ts
   FROM p
-),
+)"""
+
+INGEST_RATING_LINES_SQL = _TYPED_RATING_LINES_SQL + r""",
 accepted AS (
   SELECT * FROM typed
   WHERE cleaned <> '' AND len(parts) = 4 AND user_id IS NOT NULL AND item_id IS NOT NULL
@@ -416,6 +418,23 @@ FROM (SELECT *, row_number() OVER (PARTITION BY delivery_source, line_no
 WHERE rn = 1
 """
 
+RATING_LINE_QUARANTINE_SQL = _TYPED_RATING_LINES_SQL + """
+SELECT line_id, source, line_no, value, reason
+FROM (
+  SELECT *,
+    CASE WHEN cleaned = '' THEN 'empty'
+         WHEN len(parts) <> 4 THEN 'field_count'
+         WHEN user_id IS NULL THEN 'user_id'
+         WHEN item_id IS NULL THEN 'item_id'
+         WHEN rating IS NULL THEN 'rating_format'
+         WHEN isnan(rating) OR rating < 0.5 OR rating > 5 OR rating * 2 <> floor(rating * 2) THEN 'rating_scale'
+         WHEN ts IS NULL THEN 'ts'
+    END AS reason
+  FROM typed
+)
+WHERE reason IS NOT NULL
+"""
+
 _PARSED_TITLE_LINES_SQL = r"""
 SELECT line_id, source, line_no, value,
   CASE WHEN regexp_full_match(trim(head, ' \t'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
@@ -437,6 +456,10 @@ INGEST_TITLE_LINES_SQL = f"""
 SELECT line_id, item_id, title, genres FROM ({_PARSED_TITLE_LINES_SQL})
 """
 
+TITLE_LINE_QUARANTINE_SQL = f"""
+SELECT line_id, value FROM ({_PARSED_TITLE_LINES_SQL}) WHERE item_id IS NULL
+"""
+
 CATALOG_UPSERT_SQL = f"""
 WITH lines AS (SELECT * FROM ({_PARSED_TITLE_LINES_SQL}) WHERE item_id IS NOT NULL),
 latest AS (

@@ -16,7 +16,9 @@ CASES = [
     (data.repeated_ratings_report, data.REPEATED_RATINGS_REPORT_SQL),
     (data.rating_quarantine_report, data.RATING_QUARANTINE_REPORT_SQL),
     (data.ingest_rating_lines, data.INGEST_RATING_LINES_SQL),
+    (data.rating_line_quarantine, data.RATING_LINE_QUARANTINE_SQL),
     (data.ingest_title_lines, data.INGEST_TITLE_LINES_SQL),
+    (data.title_line_quarantine, data.TITLE_LINE_QUARANTINE_SQL),
     (data.catalog_upsert, data.CATALOG_UPSERT_SQL),
     (data.rating_log_append, data.RATING_LOG_APPEND_SQL),
     (data.latest_rating_per_pair, data.LATEST_RATING_PER_PAIR_SQL),
