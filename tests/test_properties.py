@@ -173,8 +173,18 @@ def test_sparsity_grid(spark):
     dev = splits.dev_rows(spark, root).select("user_id", "item_id").distinct()
     rated = grid.where("rated").join(dev, ["user_id", "item_id"], "left_anti").count()
     assert rated == 0
+    missed = grid.where(~F.col("rated")).join(dev, ["user_id", "item_id"], "left_semi").count()
+    assert missed == 0
+    sampled_users = grid.select("user_id").distinct()
+    their_items = dev.join(sampled_users, "user_id", "left_semi").select("item_id").distinct()
+    assert grid.select("item_id").distinct().join(their_items, "item_id", "left_anti").count() == 0
     wide = profiling.pivot_matrix(spark, root)
     assert wide.count() == items and len(wide.columns) == users + 1
+    cells = {(r["user_id"], r["item_id"]): r["rated"] for r in grid.collect()}
+    for row in wide.collect():
+        for col in wide.columns[1:]:
+            user = int(col.removeprefix("user_"))
+            assert (row[col] == 1) == cells[(user, row["item_id"])]
 
 
 def test_shrinkage_never_grows(spark):
