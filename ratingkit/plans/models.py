@@ -179,27 +179,18 @@ def rmse_by_genre(spark: SparkSession, root: str) -> DataFrame:
     return rmse(scored, by=["genres"]).select("genres", "n", "n_unscored", "rmse")
 
 
-def rmse_by_item_support(spark: SparkSession, root: str) -> DataFrame:
-    """Four-effect test error by how many training ratings the item has, in decades.
-
-    ``support`` is the number of decimal digits of the item's training count
-    minus one (floor of its log10, computed exactly): 0 for 1-9 ratings, 1 for
-    10-99, and so on, with ``lo``..``hi`` the counts it covers. Items missing
-    from training form the null group, whose rows are unscored. Rarely rated
-    items are the ones shrinkage is meant to help, so this shows where the
-    penalty matters. The item table has one row per catalog item, so Spark can
-    broadcast it; the grouping has a handful of keys and combines map-side.
-    """
+def _rmse_by_support(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """Four-effect test error grouped by the decade of ``key``'s training-rating count."""
     fit = _fit(spark, root, FOUR_EFFECTS, (DEFAULT_LAM,))
     scored = _predict(fit, test_rows(spark, root), DEFAULT_MAX_SE)
-    counts = fit.table("item_id").select("item_id", F.col("n").alias("_item_n"))
-    support = (F.length(F.col("_item_n").cast("string")) - 1).cast("int")
+    counts = fit.table(key).select(key, F.col("n").alias("_key_n"))
+    support = (F.length(F.col("_key_n").cast("string")) - 1).cast("int")
     g = (
-        scored.join(counts, "item_id", "left")
+        scored.join(counts, key, "left")
         .withColumn("support", support)
         .groupBy("support")
         .agg(
-            F.count_distinct("item_id").alias("n_items"),
+            F.count_distinct(key).alias("n_keys"),
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("prediction").isNull()).alias("n_unscored"),
             F.sum(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("_sse"),
@@ -210,13 +201,36 @@ def rmse_by_item_support(spark: SparkSession, root: str) -> DataFrame:
         "support",
         lo.alias("lo"),
         (lo * 10 - 1).alias("hi"),
-        "n_items",
+        "n_keys",
         "n",
         "n_unscored",
         rmse_column(F.col("_sse"), F.col("n"), F.col("n_unscored")).alias("rmse"),
     )
 
 
+def rmse_by_item_support(spark: SparkSession, root: str) -> DataFrame:
+    """Four-effect test error by how many training ratings the item has, in decades.
+
+    ``support`` is the number of decimal digits of the item's training count
+    minus one (floor of its log10, computed exactly): 0 for 1-9 ratings, 1 for
+    10-99, and so on, with ``lo``..``hi`` the counts it covers and ``n_items``
+    the distinct test items in the group. Items missing from training form the
+    null group, whose rows are unscored. Rarely rated items are the ones
+    shrinkage is meant to help, so this shows where the penalty matters. The
+    grouping has a handful of keys and combines map-side.
+    """
+    return _rmse_by_support(spark, root, "item_id").withColumnRenamed("n_keys", "n_items")
+
+
+def rmse_by_user_support(spark: SparkSession, root: str) -> DataFrame:
+    """Four-effect test error by how many training ratings the user has, in decades.
+
+    As ``rmse_by_item_support`` with users: ``n_users`` counts the distinct
+    test users per group. Light users get the noisiest user effects.
+    """
+    return _rmse_by_support(spark, root, "user_id").withColumnRenamed("n_keys", "n_users")
+
+
 # ---------------------------------------------------------------- tuning
 
 
@@ -542,21 +556,26 @@ FROM pred GROUP BY genres"""
 )
 
 
-RMSE_BY_ITEM_SUPPORT_SQL = (
-    _MODEL_BASE
-    + _effects_sql("", _lam(3))
-    + f""",
+def _rmse_by_support_sql(key: str, table: str, n_keys: str) -> str:
+    return (
+        _MODEL_BASE
+        + _effects_sql("", _lam(3))
+        + f""",
 pred AS ({_PREDICT_SQL}),
 g AS (
-  SELECT length(CAST(i.n AS VARCHAR)) - 1 AS support, p.item_id, p.rating, p.prediction
-  FROM pred p LEFT JOIN bi i ON p.item_id = i.item_id
+  SELECT length(CAST(e.n AS VARCHAR)) - 1 AS support, p.{key} AS k, p.rating, p.prediction
+  FROM pred p LEFT JOIN {table} e ON p.{key} = e.{key}
 )
 SELECT support, CAST(pow(10, support) AS BIGINT) AS lo, CAST(pow(10, support) AS BIGINT) * 10 - 1 AS hi,
-       count(DISTINCT item_id) AS n_items, count(*) AS n, count(*) - count(prediction) AS n_unscored,
+       count(DISTINCT k) AS {n_keys}, count(*) AS n, count(*) - count(prediction) AS n_unscored,
        CASE WHEN count(*) = count(prediction) AND count(*) > 0
             THEN sqrt(avg((rating - prediction) * (rating - prediction))) END AS rmse
 FROM g GROUP BY support"""
-)
+    )
+
+
+RMSE_BY_ITEM_SUPPORT_SQL = _rmse_by_support_sql("item_id", "bi", "n_items")
+RMSE_BY_USER_SUPPORT_SQL = _rmse_by_support_sql("user_id", "bu", "n_users")
 
 
 def _best_sql(src: str, param: str) -> str:

@@ -58,6 +58,7 @@ CASES = [
     (models.rmse_four_effects, models.RMSE_SQL),
     (models.rmse_by_genre, models.RMSE_BY_GENRE_SQL),
     (models.rmse_by_item_support, models.RMSE_BY_ITEM_SUPPORT_SQL),
+    (models.rmse_by_user_support, models.RMSE_BY_USER_SUPPORT_SQL),
     (models.tune_lambda_item_user, models.TUNE_LAMBDA_ITEM_USER_SQL),
     (models.tune_se_cutoff, models.TUNE_SE_CUTOFF_SQL),
     (models.tune_lambda_full, models.TUNE_LAMBDA_FULL_SQL),
