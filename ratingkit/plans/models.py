@@ -63,7 +63,12 @@ def _fit(spark: SparkSession, root: str, effects, lams, variant: str = "train")
 
     def build(prefit: EffectsFit | None) -> EffectsFit:
         train = train_rows(spark, root)
-        inputs = {"user_id": dev_rows(spark, root)} if variant == "dev_users" else None
+        inputs = None
+        if variant == "dev_users":
+            inputs = {"user_id": dev_rows(spark, root)}
+            if prefit is None and tuple(effects[:1]) == (ITEM,):
+                # The mean and the item effect come from train in this variant too.
+                prefit = _fit(spark, root, (ITEM,), lams, "train")
         se = {GENRE.column: genre_se(spark, root)} if GENRE in effects else None
         return fit_effects(
             train, effects, lams, inputs=inputs, name=f"fit_{variant}", prefit=prefit, se_tables=se
