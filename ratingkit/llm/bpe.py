@@ -19,7 +19,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
-from ratingkit.llm.groups import text_groups
+from ratingkit.llm.groups import packed, text_groups, unpacked
 from ratingkit.llm.words import mix, prefix_sums, span_hashes
 
 #: The split pattern that the vocabulary's rank files are made for.
@@ -117,16 +117,16 @@ class _Words:
             inner[bounds] = False
             own, end = cuts[inner], np.append(cuts[1:], len(points))[inner]
             hashes.append(span_hashes(sums, own, end))
-            starts.append(own)
-            ends.append(end)
+            starts.append(own.astype(np.int32))
+            ends.append(end.astype(np.int32))
             self._parts.append(joined)
             first = last
-        none = np.zeros(0, np.int64)
+        none = np.zeros(0, np.int32)
         self.counts = np.concatenate([none, *self.counts])
         self._offsets = np.concatenate([[0], np.cumsum([len(h) for h in hashes])]).astype(np.int64)
         self._starts, self._ends = np.concatenate([none, *starts]), np.concatenate([none, *ends])
         self.hashes, self._first, self.place = np.unique(
-            np.concatenate([none.view(np.uint64), *hashes]), return_index=True, return_inverse=True
+            np.concatenate([np.zeros(0, np.uint64), *hashes]), return_index=True, return_inverse=True
         )
 
     def by_bucket(self, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,13 +141,8 @@ class _Words:
         return [self._parts[p][a:b] for p, a, b in spans]
 
 
-def _group(table: pa.Table) -> tuple[_Words, pa.Table]:
-    """A group's pre-tokens, with its rows; a null text is empty."""
-    return _Words([t or "" for t in table["text"].to_pylist()]), table
-
-
 def _sent(table: pa.Table, n: int) -> pa.Table:
-    words, _ = _group(table)
+    words = _Words(unpacked(table["text"]))
     bucket, order = words.by_bucket(n)
     texts = words.texts(order)
     used, starts = np.unique(bucket[order], return_index=True)
@@ -163,7 +158,7 @@ def _sent(table: pa.Table, n: int) -> pa.Table:
     )
 
 
-def _encoded(sent: pa.Table, ranks: bytes) -> pa.Table:
+def _encoded(sent: pa.Table, ranks: bytes, kind: type) -> pa.Table:
     """Encode each distinct pre-token of a bucket once; every group gets the ids of those it sent, in its order."""
     encode, known, rows = tokenizer(ranks).encode_ordinary, {}, []
     for joined, sizes in zip(sent["words"].to_pylist(), sent["sizes"], strict=True):
@@ -172,20 +167,23 @@ def _encoded(sent: pa.Table, ranks: bytes) -> pa.Table:
         for a, b in zip([0, *ends], ends, strict=False):
             word = joined[a:b]
             if (found := known.get(word)) is None:
-                found = known[word] = np.array(encode(word), np.int32).tobytes()
+                found = known[word] = np.array(encode(word)).astype(kind).tobytes()
             ids.append(found)
-        rows.append((np.frombuffer(b"".join(ids), np.int32), np.fromiter(map(len, ids), np.int32, len(ids)) // 4))
-    ints = pa.list_(pa.int32())
-    return pa.table({"grp": sent["grp"], "bucket": sent["bucket"], "ids": pa.array([r[0] for r in rows], ints), "counts": pa.array([r[1] for r in rows], ints)})
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // np.dtype(kind).itemsize
+        rows.append((np.frombuffer(b"".join(ids), kind), sizes))
+    out = {"grp": sent["grp"], "bucket": sent["bucket"]}
+    out["ids"] = pa.array([r[0] for r in rows], pa.list_(pa.from_numpy_dtype(kind)))
+    return pa.table(out | {"counts": pa.array([r[1] for r in rows], pa.list_(pa.int32()))})
 
 
 def _assembled(table: pa.Table, replies: pa.Table, n: int, ranks: bytes, with_ids: bool) -> pa.Table:
     """Each document's ids, in the order of its pre-tokens, and the bytes that they decode to."""
-    words, _ = _group(table)
+    words = _Words(unpacked(table["text"]))
     _, order = words.by_bucket(n)
     replies = replies.sort_by("bucket")
     none = np.zeros(0, np.int32)
-    ids = np.concatenate([none, *(x.values.to_numpy() for x in replies["ids"])])
+    ids = np.concatenate([none.astype(np.int16), *(x.values.to_numpy() for x in replies["ids"])])
+    ids = ids.view(np.uint16) if ids.dtype == np.int16 else ids
     sizes = np.concatenate([none, *(x.values.to_numpy() for x in replies["counts"])]).astype(np.int64)
     size, start = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
     size[order], start[order] = sizes, np.cumsum(sizes) - sizes
@@ -197,7 +195,8 @@ def _assembled(table: pa.Table, replies: pa.Table, n: int, ranks: bytes, with_id
         own = ids[_ranges(start[place], size[place])]
         decoded = token_bytes[_ranges(token_starts[own], token_starts[own + 1] - token_starts[own])].tobytes()
         listed = " ".join(map(str, own.tolist())).encode()
-        rows.append((len(own), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded).hexdigest(), own, decoded))
+        row = (len(own), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded).hexdigest())
+        rows.append((*row, own.astype(np.int32), decoded.decode()) if with_ids else row)
     columns = list(zip(*rows, strict=True)) or [()] * 5
     out = {
         "doc_id": table["doc_id"],
@@ -206,7 +205,7 @@ def _assembled(table: pa.Table, replies: pa.Table, n: int, ranks: bytes, with_id
         "decoded_sha256": pa.array(columns[2], pa.string()),
     }
     if with_ids:
-        out |= {"ids": pa.array(columns[3], pa.list_(pa.int32())), "decoded": pa.array([d.decode() for d in columns[4]], pa.string())}
+        out |= {"ids": pa.array(columns[3], pa.list_(pa.int32())), "decoded": pa.array(columns[4], pa.string())}
     return pa.table(out)
 
 
@@ -234,12 +233,15 @@ def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, with_ids:
     """
     ranks = read_ranks(ranks_path or default_ranks())
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    texts, n = text_groups(docs, group_bytes=24 << 20)
+    # Ids of a vocabulary of this size fit 16 bits, as signed numbers; else 32.
+    kind, sql = (np.int16, "smallint") if len(token_table(ranks)[1]) <= 1 << 16 else (np.int32, "int")
+    texts, n = text_groups(docs)
+    texts = packed(texts)
     sent = texts.groupBy("grp").applyInArrow(
         lambda table: _sent(table, n), "grp int, bucket int, words string, sizes array<int>"
     )
     replies = sent.groupBy("bucket").applyInArrow(
-        lambda table: _encoded(table, shared.value), "grp int, bucket int, ids array<int>, counts array<int>"
+        lambda table: _encoded(table, shared.value, kind), f"grp int, bucket int, ids array<{sql}>, counts array<int>"
     )
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>, decoded string" * with_ids
     return (

@@ -13,8 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 GROUP_BYTES = 16 << 20
 
@@ -27,6 +29,26 @@ def text_groups(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> tuple[DataFr
     return texts.withColumn("grp", F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int")), n
 
 
+def packed(texts: DataFrame) -> DataFrame:
+    """``texts`` with the column ``text`` compressed, which makes a shuffle of whole texts a third smaller."""
+    at = texts.columns.index("text")
+    schema = T.StructType([T.StructField(f.name, T.BinaryType() if f.name == "text" else f.dataType) for f in texts.schema])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            column = pa.array([compress(t) for t in utf8(batch.column(at))], pa.binary())
+            yield pa.RecordBatch.from_arrays([column if i == at else c for i, c in enumerate(batch.columns)], batch.schema.names)
+
+    return texts.mapInArrow(pack, schema)
+
+
+def unpacked(column: pa.ChunkedArray) -> list[str]:
+    """The texts of a column that :func:`packed` made; null became empty."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    return [decompress(t.as_buffer()).decode() for t in column]
+
+
 def utf8(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     """Texts as UTF-8 bytes; null becomes empty."""
     return [b"" if t is None else t for t in column.cast(pa.large_binary()).to_pylist()]
