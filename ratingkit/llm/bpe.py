@@ -97,7 +97,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 class _Words:
     """The pre-tokens of a group's texts: ``place`` gives for each which distinct one it is."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], with_texts: bool = True):
         self.counts: list[np.ndarray] = []
         self._parts, hashes, starts, ends, first = [], [], [], [], 0
         while first < len(texts):
@@ -117,10 +117,12 @@ class _Words:
             inner[bounds] = False
             own, end = cuts[inner], np.append(cuts[1:], len(points))[inner]
             hashes.append(span_hashes(sums, own, end))
-            starts.append(own.astype(np.int32))
-            ends.append(end.astype(np.int32))
-            self._parts.append(joined)
+            if with_texts:
+                starts.append(own.astype(np.int32))
+                ends.append(end.astype(np.int32))
+                self._parts.append(joined)
             first = last
+        texts.clear()  # a group's memory is short
         none = np.zeros(0, np.int32)
         self.counts = np.concatenate([none, *self.counts])
         self._offsets = np.concatenate([[0], np.cumsum([len(h) for h in hashes])]).astype(np.int64)
@@ -128,6 +130,7 @@ class _Words:
         self.hashes, self._first, self.place = np.unique(
             np.concatenate([np.zeros(0, np.uint64), *hashes]), return_index=True, return_inverse=True
         )
+        self.place = self.place.astype(np.int32)
 
     def by_bucket(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Bucket of each distinct pre-token, and their order by bucket."""
@@ -178,7 +181,7 @@ def _encoded(sent: pa.Table, ranks: bytes, kind: type) -> pa.Table:
 
 def _assembled(table: pa.Table, replies: pa.Table, n: int, ranks: bytes, with_ids: bool) -> pa.Table:
     """Each document's ids, in the order of its pre-tokens, and the bytes that they decode to."""
-    words = _Words(unpacked(table["text"]))
+    words = _Words(unpacked(table["text"]), with_texts=False)
     _, order = words.by_bucket(n)
     replies = replies.sort_by("bucket")
     none = np.zeros(0, np.int32)
@@ -196,8 +199,8 @@ def _assembled(table: pa.Table, replies: pa.Table, n: int, ranks: bytes, with_id
         decoded = token_bytes[_ranges(token_starts[own], token_starts[own + 1] - token_starts[own])].tobytes()
         listed = " ".join(map(str, own.tolist())).encode()
         row = (len(own), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded).hexdigest())
-        rows.append((*row, own.astype(np.int32), decoded.decode()) if with_ids else row)
-    columns = list(zip(*rows, strict=True)) or [()] * 5
+        rows.append((*row, own.astype(np.int32)) if with_ids else row)
+    columns = list(zip(*rows, strict=True)) or [()] * 4
     out = {
         "doc_id": table["doc_id"],
         "n_tokens": pa.array(columns[0], pa.int64()),
@@ -205,7 +208,7 @@ def _assembled(table: pa.Table, replies: pa.Table, n: int, ranks: bytes, with_id
         "decoded_sha256": pa.array(columns[2], pa.string()),
     }
     if with_ids:
-        out |= {"ids": pa.array(columns[3], pa.list_(pa.int32())), "decoded": pa.array(columns[4], pa.string())}
+        out["ids"] = pa.array(columns[3], pa.list_(pa.int32()))
     return pa.table(out)
 
 
@@ -224,8 +227,8 @@ def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, with_ids:
     ``ranks_path`` is a rank file that Spark's driver can read; by default that
     of the folder ``TOKENIZER_DIR``. Returns one row per input row: ``doc_id``,
     ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by one blank),
-    ``decoded_sha256`` (of the decoded bytes) and, unless ``with_ids`` is false,
-    ``ids`` and the ``decoded`` text. Special tokens are never made; a null text
+    ``decoded_sha256`` (of the bytes that the ids decode to) and, unless
+    ``with_ids`` is false, ``ids``. Special tokens are never made; a null text
     is empty and has no tokens.
 
     The vocabulary has a fixed size, so it goes to every task; words do not, so
@@ -243,7 +246,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, with_ids:
     replies = sent.groupBy("bucket").applyInArrow(
         lambda table: _encoded(table, shared.value, kind), f"grp int, bucket int, ids array<{sql}>, counts array<int>"
     )
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>, decoded string" * with_ids
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
     return (
         texts.groupBy("grp")
         .cogroup(replies.groupBy("grp"))
