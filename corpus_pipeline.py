@@ -45,7 +45,7 @@ def replace_private_values(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document."""
-    return bpe.encode_and_decode(docs).select("doc_id", "n_tokens", "ids")
+    return bpe.encode_and_decode(docs, group_bytes=8 << 20).select("doc_id", "n_tokens", "ids")
 
 
 STAGES = [

@@ -19,7 +19,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
-from ratingkit.llm.groups import packed, text_groups, unpacked
+from ratingkit.llm.groups import GROUP_BYTES, packed, text_groups, unpacked
 from ratingkit.llm.words import mix, prefix_sums, span_hashes
 
 #: The split pattern that the vocabulary's rank files are made for.
@@ -220,7 +220,9 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)
 
 
-def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, with_ids: bool = True) -> DataFrame:
+def encode_and_decode(
+    docs: DataFrame, ranks_path: str | None = None, with_ids: bool = True, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """Encode every text to token ids and decode the ids again.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
@@ -228,7 +230,8 @@ def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, with_ids:
     of the folder ``TOKENIZER_DIR``. Returns one row per input row: ``doc_id``,
     ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by one blank),
     ``decoded_sha256`` (of the bytes that the ids decode to) and, unless
-    ``with_ids`` is false, ``ids``. Special tokens are never made; a null text
+    ``with_ids`` is false, ``ids``. ``group_bytes`` of text are encoded together; less needs less memory and
+    shuffles more. Special tokens are never made; a null text
     is empty and has no tokens.
 
     The vocabulary has a fixed size, so it goes to every task; words do not, so
@@ -238,7 +241,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, with_ids:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     # Ids of a vocabulary of this size fit 16 bits, as signed numbers; else 32.
     kind, sql = (np.int16, "smallint") if len(token_table(ranks)[1]) <= 1 << 16 else (np.int32, "int")
-    texts, n = text_groups(docs)
+    texts, n = text_groups(docs, group_bytes)
     texts = packed(texts)
     sent = texts.groupBy("grp").applyInArrow(
         lambda table: _sent(table, n), "grp int, bucket int, words string, sizes array<int>"
