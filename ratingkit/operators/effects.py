@@ -116,17 +116,28 @@ def _shrunk(sums: list[Column], n: Column, lams: Sequence[float]) -> list[Column
     return [(s / (n + F.lit(float(lam)))).alias(f"b_{k}") for k, (s, lam) in pairs]
 
 
-def _fit_key(rows: DataFrame, effect: Effect, residuals: list[Column] | None, lams: Sequence[float]) -> DataFrame:
+def shrunk_mean(total: Column, n: Column, mu: float, lam: float) -> Column:
+    """Deviation of a mean from ``mu``, shrunk by ``lam``.
+
+    Sums of half stars are exact, so keys with equal ratings get equal values in
+    whatever order their rows are added.
+    """
+    return (total / n - F.lit(mu)) * (n / (n + F.lit(float(lam))))
+
+
+def _fit_key(
+    rows: DataFrame, effect: Effect, residuals: list[Column] | None, lams: Sequence[float], mu: float
+) -> DataFrame:
     """Group rows by the effect's key and shrink the residual sums."""
     if residuals is None:
-        agg = rows.groupBy(effect.column).agg(F.count(F.lit(1)).alias("n"), F.sum("_r0").alias("_s"))
-        sums = [F.col("_s")] * len(lams)
-    else:
-        agg = rows.groupBy(effect.column).agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.sum(r).alias(f"_s{k}") for k, r in enumerate(residuals)],
-        )
-        sums = [F.col(f"_s{k}") for k in range(len(lams))]
+        agg = rows.groupBy(effect.column).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("_s"))
+        means = [shrunk_mean(F.col("_s"), F.col("n"), mu, lam).alias(f"b_{k}") for k, lam in enumerate(lams)]
+        return agg.select(effect.column, "n", *means)
+    agg = rows.groupBy(effect.column).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(r).alias(f"_s{k}") for k, r in enumerate(residuals)],
+    )
+    sums = [F.col(f"_s{k}") for k in range(len(lams))]
     return agg.select(effect.column, "n", *_shrunk(sums, F.col("n"), lams))
 
 
@@ -194,9 +205,9 @@ def fit_effects(
     fitted: list[Effect] = []
 
     def residual_rows(source: DataFrame) -> tuple[DataFrame, list[Column] | None]:
-        rows = source.select(*keys, r0)
         if not fitted:
-            return rows, None
+            return source.select(*keys, "rating", r0), None
+        rows = source.select(*keys, r0)
         for j, prev in enumerate(fitted):
             rows = _attach(rows, fit.tables[prev.column], prev, str(j))
         res = []
@@ -212,7 +223,7 @@ def fit_effects(
             fitted.append(e)
             continue
         rows, res = residual_rows(inputs.get(e.column, train))
-        table = _fit_key(rows, e, res, lams)
+        table = _fit_key(rows, e, res, lams, mu)
         if e.gated:
             table = _with_se(table, se_table(e), e)
         fit.tables[e.column] = materialize(table, f"{name}_{e.column}")

@@ -242,11 +242,12 @@ def rmse_by_user_support(spark: SparkSession, root: str) -> DataFrame:
 def _mark_best(df: DataFrame, param: str) -> DataFrame:
     """``is_best``: the least non-null rmse, ties to the smallest parameter.
 
-    Errors equal to nine decimals tie, so floating-point noise never decides.
+    All settings are summed over the same rows in one pass, so settings that
+    predict alike have identical errors.
 
     The grid table has one row per grid point, so a global window is cheap.
     """
-    w = Window.orderBy(F.round("rmse", 9).asc_nulls_last(), F.col(param).asc())
+    w = Window.orderBy(F.col("rmse").asc_nulls_last(), F.col(param).asc())
     ranked = df.withColumn("_rank", F.row_number().over(w))
     return ranked.withColumn("is_best", (F.col("_rank") == 1) & F.col("rmse").isNotNull()).drop("_rank")
 
@@ -357,7 +358,7 @@ def effects_by_penalty(spark: SparkSession, root: str) -> DataFrame:
 def argmin_param(spark: SparkSession, root: str) -> DataFrame:
     """The winning penalty and its error from the item + user sweep (nulls ignored)."""
     sweep = tune_lambda_item_user(spark, root).where(F.col("rmse").isNotNull())
-    win = sweep.agg(F.min_by(F.struct("lam", "rmse"), F.struct(F.round("rmse", 9), F.col("lam"))).alias("w"))
+    win = sweep.agg(F.min_by(F.struct("lam", "rmse"), F.struct("rmse", "lam")).alias("w"))
     return win.select(F.col("w.lam").alias("lam"), F.col("w.rmse").alias("rmse"))
 
 

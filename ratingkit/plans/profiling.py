@@ -116,8 +116,8 @@ def _genre_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _genre_order() -> list:
-    """Ascending mean (equal to nine decimals is a tie), then genre string, null last."""
-    return [F.round("avg", 9).asc(), F.col("genres").asc_nulls_last()]
+    """Ascending mean (exact, as ratings are half stars), then genre string, null last."""
+    return [F.col("avg").asc(), F.col("genres").asc_nulls_last()]
 
 
 def genre_intervals(stats: DataFrame, z: float = 2.0) -> DataFrame:
@@ -290,7 +290,7 @@ def _intervals_sql(where: str) -> str:
         _GENRE_STATS_SQL
         + f"""
 SELECT genres, n, avg, se, avg - 2 * se AS lo, avg + 2 * se AS hi,
-       row_number() OVER (ORDER BY round(avg, 9), genres NULLS LAST) AS rank
+       row_number() OVER (ORDER BY avg, genres NULLS LAST) AS rank
 FROM gs WHERE {where}"""
     )
 
@@ -298,7 +298,7 @@ FROM gs WHERE {where}"""
 GENRE_RATING_INTERVALS_SQL = _intervals_sql("n >= 30000")
 GENRE_RATING_INTERVALS_ALL_SQL = _intervals_sql("n > 1")
 RANK_BY_MEAN_SQL = (
-    _GENRE_STATS_SQL + "\nSELECT genres, avg, n, row_number() OVER (ORDER BY round(avg, 9), genres NULLS LAST) AS rank FROM gs"
+    _GENRE_STATS_SQL + "\nSELECT genres, avg, n, row_number() OVER (ORDER BY avg, genres NULLS LAST) AS rank FROM gs"
 )
 GENRE_COUNT_BY_YEAR_SQL = (
     _DEV

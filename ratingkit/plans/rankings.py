@@ -13,8 +13,6 @@ from ratingkit.sources.tables import read_table
 TOP_K = 10
 GENRE_TOP_K = 5
 GENRE_MIN_ITEMS = 5
-# Values equal to this many decimals tie, so floating-point noise never decides a rank.
-RANK_DIGITS = 9
 
 
 def best_and_worst(effects: DataFrame, titles: DataFrame, k: int = TOP_K, with_n: bool = False) -> DataFrame:
@@ -23,8 +21,8 @@ def best_and_worst(effects: DataFrame, titles: DataFrame, k: int = TOP_K, with_n
     Ties go to the smaller item_id. Each side is a take-ordered, so only k
     rows per task travel; titles are looked up for those 2k rows only.
     """
-    best = top_k(effects, [F.round("b", RANK_DIGITS).desc(), F.col("item_id").asc()], k).withColumn("side", F.lit("best"))
-    worst = top_k(effects, [F.round("b", RANK_DIGITS).asc(), F.col("item_id").asc()], k).withColumn("side", F.lit("worst"))
+    best = top_k(effects, [F.col("b").desc(), F.col("item_id").asc()], k).withColumn("side", F.lit("best"))
+    worst = top_k(effects, [F.col("b").asc(), F.col("item_id").asc()], k).withColumn("side", F.lit("worst"))
     both = best.unionByName(worst)
     named = both.join(titles.select("item_id", "title"), "item_id", "left")
     cols = ["side", "rank", "item_id", "title", "b"] + (["n"] if with_n else [])
@@ -80,7 +78,7 @@ def top_items_per_genre(
     sizes = items.groupBy("genres").agg(F.count(F.lit(1)).alias("_items"))
     big = sizes.where(F.col("_items") >= min_items).select(F.col("genres").alias("_g"))
     kept = items.join(big, items["genres"].eqNullSafe(big["_g"]), "left_semi")
-    ranked = top_k_per_group(kept, ["genres"], [F.round("b", RANK_DIGITS).desc(), F.col("item_id").asc()], k, "item_id")
+    ranked = top_k_per_group(kept, ["genres"], [F.col("b").desc(), F.col("item_id").asc()], k, "item_id")
     return ranked.select("genres", "rank", "item_id", "title", "b", "n")
 
 
@@ -98,7 +96,8 @@ def _effects_sql(lam: float) -> str:
     return (
         _TRAIN
         + f""",
-eff AS (SELECT item_id, sum(rating - m.mu) / (count(*) + {lam}) AS b, count(*) AS n FROM t, m GROUP BY item_id)"""
+eff AS (SELECT item_id, (sum(rating) / count(*) - any_value(m.mu)) * (count(*) / (count(*) + {lam})) AS b,
+        count(*) AS n FROM t, m GROUP BY item_id)"""
     )
 
 
@@ -108,9 +107,9 @@ def _best_worst_sql(lam: float, with_n: bool) -> str:
         _effects_sql(lam)
         + f""",
 ranked AS (
-  SELECT 'best' AS side, CAST(row_number() OVER (ORDER BY round(b, 9) DESC, item_id) AS INTEGER) AS rank, * FROM eff
+  SELECT 'best' AS side, CAST(row_number() OVER (ORDER BY b DESC, item_id) AS INTEGER) AS rank, * FROM eff
   UNION ALL
-  SELECT 'worst', CAST(row_number() OVER (ORDER BY round(b, 9), item_id) AS INTEGER), * FROM eff
+  SELECT 'worst', CAST(row_number() OVER (ORDER BY b, item_id) AS INTEGER), * FROM eff
 )
 SELECT e.side, e.rank, e.item_id, ti.title, e.b{n}
 FROM ranked e LEFT JOIN titles ti ON e.item_id = ti.item_id
@@ -135,6 +134,6 @@ TOP_ITEMS_PER_GENRE_SQL = (
     + """,
 g AS (SELECT e.item_id, e.b, e.n, ti.title, ti.genres FROM eff e LEFT JOIN titles ti ON e.item_id = ti.item_id),
 r AS (SELECT *, count(*) OVER (PARTITION BY genres) AS items,
-             CAST(row_number() OVER (PARTITION BY genres ORDER BY round(b, 9) DESC, item_id) AS INTEGER) AS rank FROM g)
+             CAST(row_number() OVER (PARTITION BY genres ORDER BY b DESC, item_id) AS INTEGER) AS rank FROM g)
 SELECT genres, rank, item_id, title, b, n FROM r WHERE items >= 5 AND rank <= 5"""
 )

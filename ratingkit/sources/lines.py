@@ -16,11 +16,12 @@ from ratingkit.sources.tables import RATINGS_SCHEMA
 
 FIELD_SEPARATOR = "::"
 # Blanks allowed around a field.
-_BLANKS = r"^[ \t]+|[ \t]+$"
-_SIGNED_INT = r"^[+-]?[0-9]+$"
-_UNSIGNED_INT = r"^[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_RETRY_SUFFIX = r"\.retry$"
+_BLANKS = r"^[ \t]+|[ \t]+\z"
+# Patterns end in \z, since $ would also match before a line break.
+_SIGNED_INT = r"^[+-]?[0-9]+\z"
+_UNSIGNED_INT = r"^[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_RETRY_SUFFIX = r"\.retry\z"
 
 
 def _strip_blanks(c: Column) -> Column:
@@ -29,7 +30,7 @@ def _strip_blanks(c: Column) -> Column:
 
 def clean_line(value: Column) -> Column:
     """Drop one leading byte-order mark and all trailing carriage returns."""
-    return F.regexp_replace(F.regexp_replace(value, "^\\x{FEFF}", ""), "\r+$", "")
+    return F.regexp_replace(F.regexp_replace(value, "^\\x{FEFF}", ""), r"\r+\z", "")
 
 
 def _settled(df: DataFrame) -> DataFrame:
@@ -143,8 +144,7 @@ def with_item_fields(df: DataFrame, value: str = "value") -> DataFrame:
         F.coalesce(F.get(F.col("_parts"), 1), F.lit("")).alias("title"),
         F.coalesce(F.get(F.col("_parts"), 2), F.lit("")).alias("genres"),
     )
-    step = step.withColumn("_num", F.when(F.col("_id").rlike(_DECIMAL), F.col("_id").try_cast("decimal(38,6)")))
-    item_id = F.when(F.col("_num") == F.floor("_num"), F.col("_num").try_cast("bigint"))
+    item_id = _integer_field(F.regexp_replace("_id", r"\.0*\z", ""), _SIGNED_INT)
     return _settled(step.select(*keep, item_id.alias("item_id"), "title", "genres"))
 
 
@@ -156,16 +156,11 @@ def parse_title_lines(lines: DataFrame) -> DataFrame:
 def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless ``user::item::rating::epoch_seconds`` files.
 
-    The CSV reader takes the two-character separator directly; fields that do
-    not parse become null and are caught by the rating view's validation.
+    Lines are judged like delivered ones (see ``with_parsed_rating``), and those
+    that it rejects are left out.
     """
-    return (
-        spark.read.schema(RATINGS_SCHEMA)
-        .option("sep", FIELD_SEPARATOR)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    lines = with_parsed_rating(spark.read.text(path))
+    return lines.filter("reason is null").select(*RATINGS_SCHEMA.names)
 
 
 def read_item_text(spark: SparkSession, path: str) -> DataFrame:

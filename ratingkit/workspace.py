@@ -6,7 +6,7 @@ storage so that a lost executor never loses a finished stage. Each Python
 process writes into a fresh sub-folder of its own and never deletes anything.
 
 Tables that many jobs read (the validated rating view, the split) are built once
-per session and input: ``cached_table`` remembers where it wrote them.
+per session and state of the input: ``cached_table`` remembers where it wrote them.
 """
 
 from __future__ import annotations
@@ -95,8 +95,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def input_key(root: str) -> str:
-    """A stable key for an input folder."""
-    if "://" in root:
-        return root.rstrip("/")
-    return os.path.abspath(root)
+def input_key(root: str) -> tuple:
+    """A key for what an input folder holds now: its path and the state of each table in it.
+
+    A file that is added, removed, grown or replaced changes the key, so tables
+    kept under the old one are built again from the new data.
+    """
+    spark = SparkSession.active()
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    tables = []
+    for entry in files.listStatus(path):
+        held = files.getContentSummary(entry.getPath())
+        tables.append((entry.getPath().getName(), entry.getModificationTime(), held.getLength(), held.getFileCount()))
+    return (str(files.makeQualified(path)), *sorted(tables))
