@@ -24,7 +24,7 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit.workspace import materialize
@@ -263,6 +263,32 @@ def fit_effects(
     return fit
 
 
+def save_fit(spark: SparkSession, fit: EffectsFit, path: str, max_se: float | None = None) -> None:
+    """Write a fitted model below the new folder ``path``, for :func:`load_fit`.
+
+    ``model`` holds the mean, the penalties and the genre cutoff ``max_se``,
+    ``effects`` the terms in order, and ``effect_<column>`` each effect's table.
+    ``model`` is written last: a folder without it is an unfinished save.
+    """
+    for e in fit.effects:
+        fit.tables[e.column].write.parquet(f"{path}/effect_{e.column}")
+    terms = [(i, e.column, e.unseen, e.gated, e.compact, e.nullable) for i, e in enumerate(fit.effects)]
+    schema = "position int, column string, unseen string, gated boolean, compact boolean, nullable boolean"
+    spark.createDataFrame(terms, schema).coalesce(1).write.parquet(f"{path}/effects")
+    model = [(fit.mu, fit.n, list(fit.lams), max_se)]
+    schema = "mu double, n bigint, lams array<double>, max_se double"
+    spark.createDataFrame(model, schema).coalesce(1).write.parquet(f"{path}/model")
+
+
+def load_fit(spark: SparkSession, path: str) -> tuple[EffectsFit, float | None]:
+    """The model that :func:`save_fit` wrote to ``path`` and its genre cutoff."""
+    model = spark.read.parquet(f"{path}/model").first()
+    terms = spark.read.parquet(f"{path}/effects").orderBy("position").drop("position").collect()
+    effects = tuple(Effect(**t.asDict()) for t in terms)
+    tables = {e.column: spark.read.parquet(f"{path}/effect_{e.column}") for e in effects}
+    return EffectsFit(model["mu"], model["n"], tuple(model["lams"]), effects, tables), model["max_se"]
+
+
 @dataclass(frozen=True)
 class ScoreConfig:
     """One scoring setting: which penalty of the fit, and the gate cutoff (None: no gate)."""

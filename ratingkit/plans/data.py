@@ -49,13 +49,13 @@ def build_rating_view(ratings: DataFrame) -> DataFrame:
 
 
 def rating_view(spark: SparkSession, root: str) -> DataFrame:
-    """The validated rating set, written once per session as a table."""
-    return cached_table(
-        spark,
-        ("rating_view", input_key(root)),
-        lambda: build_rating_view(read_table(spark, root, "ratings")),
-        "rating_view",
-    )
+    """The validated rating set, written once per session as a table, with the quarantine beside it."""
+
+    def build() -> DataFrame:
+        rating_quarantine(spark, root)
+        return build_rating_view(read_table(spark, root, "ratings"))
+
+    return cached_table(spark, ("rating_view", input_key(root)), build, "rating_view")
 
 
 def rating_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -145,21 +145,25 @@ def enrich(view: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def enriched_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Valid ratings with their item's title and genres."""
+    """Valid ratings with their item's title and genres; items without a title are reported in a table."""
+    unmatched_ratings(spark, root)
     return enrich(rating_view(spark, root), read_table(spark, root, "titles"))
 
 
 def unmatched_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Per item missing from the catalog: ratings, distinct users and time range."""
-    view = rating_view(spark, root)
-    titles = read_table(spark, root, "titles").select("item_id")
-    missing = view.join(titles, "item_id", "left_anti")
-    return missing.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    )
+
+    def build() -> DataFrame:
+        titles = read_table(spark, root, "titles").select("item_id")
+        missing = rating_view(spark, root).join(titles, "item_id", "left_anti")
+        return missing.groupBy("item_id").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+
+    return cached_table(spark, ("unmatched_ratings", input_key(root)), build, "unmatched_ratings")
 
 
 # ---------------------------------------------------------------- delivered lines
@@ -198,15 +202,15 @@ def ingest_rating_lines_frame(lines: DataFrame) -> DataFrame:
 def ingest_rating_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed ratings from delivered lines, malformed lines and re-deliveries removed.
 
-    The accepted rows are written as a table; see ``rating_line_quarantine``
-    for the rejected lines.
+    The accepted rows are written as a table, and the rejected lines as
+    another, which ``rating_line_quarantine`` returns.
     """
-    return cached_table(
-        spark,
-        ("ingest_rating_lines", input_key(root)),
-        lambda: ingest_rating_lines_frame(read_table(spark, root, "rating_lines")),
-        "ingested_rating_lines",
-    )
+
+    def build() -> DataFrame:
+        rating_line_quarantine(spark, root)
+        return ingest_rating_lines_frame(read_table(spark, root, "rating_lines"))
+
+    return cached_table(spark, ("ingest_rating_lines", input_key(root)), build, "ingested_rating_lines")
 
 
 def rating_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +226,8 @@ def rating_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_title_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Catalog lines split into item id, title and genres, one row per line."""
+    """Catalog lines split into item id, title and genres, one row per line; unusable ones are also quarantined."""
+    title_line_quarantine(spark, root)
     parsed = parse_title_lines(read_table(spark, root, "title_lines"))
     return parsed.select("line_id", "item_id", "title", "genres")
 
@@ -230,7 +235,12 @@ def ingest_title_lines(spark: SparkSession, root: str) -> DataFrame:
 def title_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Catalog lines without a usable item id, with line_id and value."""
     parsed = parse_title_lines(read_table(spark, root, "title_lines"))
-    return parsed.where(F.col("item_id").isNull()).select("line_id", "value")
+    return cached_table(
+        spark,
+        ("title_line_quarantine", input_key(root)),
+        lambda: parsed.where(F.col("item_id").isNull()).select("line_id", "value"),
+        "title_line_quarantine",
+    )
 
 
 def upsert_catalog(titles: DataFrame, parsed_lines: DataFrame) -> DataFrame:
@@ -253,7 +263,8 @@ def upsert_catalog(titles: DataFrame, parsed_lines: DataFrame) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The catalog with delivered lines merged in, written as a table."""
+    """The catalog with delivered lines merged in, written as a table; unusable lines are quarantined."""
+    title_line_quarantine(spark, root)
     return cached_table(
         spark,
         ("catalog_upsert", input_key(root)),

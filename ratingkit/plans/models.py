@@ -20,10 +20,12 @@ from ratingkit.operators.effects import (
     EffectsFit,
     ScoreConfig,
     fit_effects,
+    load_fit,
     predictions,
     raw_se,
     rmse,
     rmse_column,
+    save_fit,
     score_grid,
     shared_fit,
 )
@@ -34,7 +36,7 @@ from ratingkit.plans.splits import (
     train_rows,
     validation_rows,
 )
-from ratingkit.workspace import cached_table, input_key, materialize, write_table
+from ratingkit.workspace import cached_table, input_key, materialize, new_path
 
 DEFAULT_LAM = 3.0
 DEFAULT_MAX_SE = 0.1
@@ -52,7 +54,7 @@ METHOD_NAMES = (
 )
 
 
-def _fit(spark: SparkSession, root: str, effects, lams, variant: str = "train") -> EffectsFit:
+def fitted(spark: SparkSession, root: str, effects, lams, variant: str = "train") -> EffectsFit:
     """The fit of ``effects`` at ``lams``, shared with every job of the application.
 
     The 41-penalty sweeps hold every single-penalty fit of the same effects,
@@ -68,7 +70,7 @@ def _fit(spark: SparkSession, root: str, effects, lams, variant: str = "train")
             inputs = {"user_id": dev_rows(spark, root)}
             if prefit is None and tuple(effects[:1]) == (ITEM,):
                 # The mean and the item effect come from train in this variant too.
-                prefit = _fit(spark, root, (ITEM,), lams, "train")
+                prefit = fitted(spark, root, (ITEM,), lams, "train")
         se = {GENRE.column: genre_se(spark, root)} if GENRE in effects else None
         return fit_effects(
             train, effects, lams, inputs=inputs, name=f"fit_{variant}", prefit=prefit, se_tables=se
@@ -108,7 +110,7 @@ def mean_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _effect(spark, root, effects, lam, column) -> DataFrame:
-    fit = _fit(spark, root, effects, (lam,))
+    fit = fitted(spark, root, effects, (lam,))
     cols = [column, "b", "n"] + (["se"] if column == "genres" else [])
     return fit.table(column, 0).select(*cols)
 
@@ -158,7 +160,32 @@ def genre_effect_unshrunk(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
-def _predict(fit: EffectsFit, rows: DataFrame, max_se: float | None) -> DataFrame:
+def predict_item_user(spark: SparkSession, root: str) -> DataFrame:
+    """Test predictions of the unshrunk item model and of the item and user model, side by side.
+
+    A prediction is null when the item, or for the second model the user, is missing from train.
+    """
+    fit = fitted(spark, root, ITEM_USER, (0.0,))
+    items = fit.table("item_id").select("item_id", F.col("b").alias("_item"))
+    users = fit.table("user_id").select("user_id", F.col("b").alias("_user"))
+    rows = test_rows(spark, root).select("rating_id", "user_id", "item_id", "rating")
+    one = F.lit(fit.mu) + F.col("_item")
+    return (
+        rows.join(items, "item_id", "left")
+        .join(users, "user_id", "left")
+        .select(
+            "rating_id",
+            "user_id",
+            "item_id",
+            "rating",
+            one.alias("prediction_item"),
+            (one + F.col("_user")).alias("prediction_item_user"),
+        )
+    )
+
+
+def predict(fit: EffectsFit, rows: DataFrame, max_se: float | None) -> DataFrame:
+    """``rows`` with the ``prediction`` of the fit's first penalty."""
     scored = predictions(fit, rows, [ScoreConfig(0, max_se)])
     return scored.withColumnRenamed("_pred0", "prediction").drop("_unscored")
 
@@ -167,8 +194,8 @@ def predict_ratings(
     spark: SparkSession, root: str, lam: float = DEFAULT_LAM, max_se: float = DEFAULT_MAX_SE
 ) -> DataFrame:
     """Four-effect predictions for every test row."""
-    fit = _fit(spark, root, FOUR_EFFECTS, (lam,))
-    out = _predict(fit, test_rows(spark, root), max_se)
+    fit = fitted(spark, root, FOUR_EFFECTS, (lam,))
+    out = predict(fit, test_rows(spark, root), max_se)
     return out.select("rating_id", "user_id", "item_id", "rating", "prediction")
 
 
@@ -179,15 +206,15 @@ def rmse_four_effects(spark: SparkSession, root: str) -> DataFrame:
 
 def rmse_by_genre(spark: SparkSession, root: str) -> DataFrame:
     """Four-effect test error per genre string (null genres as one group)."""
-    fit = _fit(spark, root, FOUR_EFFECTS, (DEFAULT_LAM,))
-    scored = _predict(fit, test_rows(spark, root), DEFAULT_MAX_SE)
+    fit = fitted(spark, root, FOUR_EFFECTS, (DEFAULT_LAM,))
+    scored = predict(fit, test_rows(spark, root), DEFAULT_MAX_SE)
     return rmse(scored, by=["genres"]).select("genres", "n", "n_unscored", "rmse")
 
 
 def _rmse_by_support(spark: SparkSession, root: str, key: str) -> DataFrame:
     """Four-effect test error grouped by the decade of ``key``'s training-rating count."""
-    fit = _fit(spark, root, FOUR_EFFECTS, (DEFAULT_LAM,))
-    scored = _predict(fit, test_rows(spark, root), DEFAULT_MAX_SE)
+    fit = fitted(spark, root, FOUR_EFFECTS, (DEFAULT_LAM,))
+    scored = predict(fit, test_rows(spark, root), DEFAULT_MAX_SE)
     counts = fit.table(key).select(key, F.col("n").alias("_key_n"))
     support = (F.length(F.col("_key_n").cast("string")) - 1).cast("int")
     g = (
@@ -266,7 +293,7 @@ def tune_lambda_item_user(spark: SparkSession, root: str) -> DataFrame:
     """Test RMSE of the shrunk item + user model at each grid penalty."""
 
     def build() -> DataFrame:
-        fit = _fit(spark, root, ITEM_USER, LAMBDA_GRID)
+        fit = fitted(spark, root, ITEM_USER, LAMBDA_GRID)
         configs = [ScoreConfig(k, None) for k in range(len(LAMBDA_GRID))]
         grid = score_grid(fit, test_rows(spark, root), configs)
         params = [(lam, None) for lam in LAMBDA_GRID]
@@ -279,7 +306,7 @@ def tune_se_cutoff(spark: SparkSession, root: str) -> DataFrame:
     """Test RMSE of the unshrunk four-effect model at each genre standard-error cutoff."""
 
     def build() -> DataFrame:
-        fit = _fit(spark, root, FOUR_EFFECTS, (0.0,))
+        fit = fitted(spark, root, FOUR_EFFECTS, (0.0,))
         configs = [ScoreConfig(0, c) for c in SE_CUTOFF_GRID]
         grid = score_grid(fit, test_rows(spark, root), configs)
         params = [(0.0, c) for c in SE_CUTOFF_GRID]
@@ -305,7 +332,7 @@ def tune_lambda_full(spark: SparkSession, root: str) -> DataFrame:
 
     def build() -> DataFrame:
         max_se = best_se_cutoff(spark, root)
-        fit = _fit(spark, root, FOUR_EFFECTS, LAMBDA_GRID)
+        fit = fitted(spark, root, FOUR_EFFECTS, LAMBDA_GRID)
         configs = [ScoreConfig(k, max_se) for k in range(len(LAMBDA_GRID))]
         grid = score_grid(fit, test_rows(spark, root), configs)
         params = [(lam, max_se) for lam in LAMBDA_GRID]
@@ -332,7 +359,7 @@ def effects_by_penalty(spark: SparkSession, root: str) -> DataFrame:
     null genre string stays null). The fit is the one the penalty sweep uses,
     whose tables already hold one column per penalty, so this only unpivots them.
     """
-    fit = _fit(spark, root, FOUR_EFFECTS, LAMBDA_GRID)
+    fit = fitted(spark, root, FOUR_EFFECTS, LAMBDA_GRID)
     parts = []
     for column, label in _EFFECT_LABELS.items():
         t = fit.table(column, None)
@@ -372,7 +399,7 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     def build() -> DataFrame:
         test = test_rows(spark, root)
         base = mean_baseline(spark, root).select(F.lit(1).alias("step"), "rmse")
-        fit0 = _fit(spark, root, ITEM_USER, (0.0,))
+        fit0 = fitted(spark, root, ITEM_USER, (0.0,))
         one = score_grid(fit0, test, [ScoreConfig(0, None)], n_effects=1).select(F.lit(2).alias("step"), "rmse")
         two = score_grid(fit0, test, [ScoreConfig(0, None)]).select(F.lit(3).alias("step"), "rmse")
         four = (
@@ -393,16 +420,29 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- final check
 
 
+_saved: dict[tuple, str] = {}
+
+
+def final_model(spark: SparkSession, root: str, variant: str = "train") -> str:
+    """The folder of the tuned four-effect model, fitted and saved once per application and input.
+
+    ``load_fit`` reads it. ``variant`` ``dev_users`` takes the user effects from train plus test.
+    """
+    key = (spark.sparkContext.applicationId, input_key(root), variant)
+    if key not in _saved:
+        max_se = best_se_cutoff(spark, root)
+        fit = fitted(spark, root, FOUR_EFFECTS, (best_lambda_full(spark, root),), variant)
+        path = new_path(spark, f"final_{variant}_model")
+        save_fit(spark, fit, path, max_se)
+        _saved[key] = path
+    return _saved[key]
+
+
 def _final(spark: SparkSession, root: str, variant: str) -> DataFrame:
-    max_se = best_se_cutoff(spark, root)
-    lam = best_lambda_full(spark, root)
-    fit = _fit(spark, root, FOUR_EFFECTS, (lam,), variant)
-    write_table(
-        spark.createDataFrame([(fit.mu, fit.n, lam, max_se)], "mu double, n bigint, lam double, max_se double"),
-        f"final_{variant}_mean",
-    )
+    fit, max_se = load_fit(spark, final_model(spark, root, variant))
+    lam = fit.lams[0]
     scored = materialize(
-        _predict(fit, validation_rows(spark, root), max_se).select(
+        predict(fit, validation_rows(spark, root), max_se).select(
             "rating_id", "user_id", "item_id", "rating", "prediction"
         ),
         f"final_{variant}_predictions",
@@ -418,7 +458,10 @@ def _final(spark: SparkSession, root: str, variant: str) -> DataFrame:
 
 
 def final_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Tune the cutoff and penalty, refit on train and score the untouched validation split."""
+    """Tune the cutoff and penalty, refit on train and score the untouched validation split.
+
+    The model is saved with its effect tables (see ``final_model``), and its predictions are written.
+    """
     return _final(spark, root, "train")
 
 
@@ -539,6 +582,15 @@ PREDICT_RATINGS_SQL = (
     + f",\npred AS ({_PREDICT_SQL})\nSELECT rating_id, user_id, item_id, rating, prediction FROM pred"
 )
 
+PREDICT_ITEM_USER_SQL = (
+    _MODEL_BASE
+    + _effects_sql("", _lam(0))
+    + """
+SELECT s.rating_id, s.user_id, s.item_id, s.rating,
+       m.mu + i.b AS prediction_item, m.mu + i.b + u.b AS prediction_item_user
+FROM s_test s CROSS JOIN m LEFT JOIN bi i ON s.item_id = i.item_id LEFT JOIN bu u ON s.user_id = u.user_id"""
+)
+
 RMSE_SQL = (
     _MODEL_BASE
     + _effects_sql("", _lam(3))

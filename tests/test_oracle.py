@@ -55,6 +55,7 @@ CASES = [
     (models.genre_effect_gated, models.GENRE_EFFECT_GATED_SQL),
     (models.genre_effect_unshrunk, models.GENRE_EFFECT_UNSHRUNK_SQL),
     (models.predict_ratings, models.PREDICT_RATINGS_SQL),
+    (models.predict_item_user, models.PREDICT_ITEM_USER_SQL),
     (models.rmse_four_effects, models.RMSE_SQL),
     (models.rmse_by_genre, models.RMSE_BY_GENRE_SQL),
     (models.rmse_by_item_support, models.RMSE_BY_ITEM_SUPPORT_SQL),
