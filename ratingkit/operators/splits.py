@@ -7,12 +7,10 @@ random permutation that does not depend on partitioning, so the split is
 reproducible on any cluster.
 
 Ranking a band with one window would put a whole band (a quarter of the data
-or more) into one task. Instead rows are bucketed by a prefix of their hash,
-bucket sizes are counted (a small, map-side-combined aggregate), and a running
-count over the buckets says, per band, which buckets are entirely held out,
-which are entirely kept and which single bucket holds the cut. Only the rows
-of that boundary bucket are ranked, so the sort touches about
-``n / 16**prefix_len`` rows per band.
+or more) into one task. Instead rows are counted by a prefix of their hash (a
+small, map-side-combined aggregate). A running count finds the one bucket per band
+that holds the cut; only its rows are ranked, which gives the last held-out
+(hash, key). Every row is then held out or kept by comparing it with that pair.
 """
 
 from __future__ import annotations
@@ -29,7 +27,6 @@ from ratingkit.functions.columns import holdout_order_hash
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 # Rows per hash bucket that the boundary ranking aims at.
 _TARGET_BUCKET_ROWS = 2_000_000
-_MAX_PREFIX_LEN = 4
 
 
 @dataclass(frozen=True)
@@ -77,7 +74,7 @@ def band_of(target: str | Column, interior: tuple[float, ...]) -> Column:
 def _prefix_len(n: int) -> int:
     if n <= _TARGET_BUCKET_ROWS:
         return 1
-    return min(_MAX_PREFIX_LEN, max(1, math.ceil(math.log(n / _TARGET_BUCKET_ROWS, 16))))
+    return math.ceil(math.log(n / _TARGET_BUCKET_ROWS, 16))
 
 
 def stratified_holdout(
@@ -111,25 +108,21 @@ def stratified_holdout(
     buckets = rows.groupBy(band_col, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     by_band = Window.partitionBy(band_col)
     running = by_band.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # Small table: one row per (band, bucket), at most bands * 16**plen rows.
-    plan = (
-        buckets.withColumn("_band_n", F.sum("_cnt").over(by_band))
-        .withColumn("_quota", F.ceil(share * F.col("_band_n")).cast("bigint"))
-        .withColumn("_before", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).cast("bigint"))
-        .withColumn("_take", F.greatest(F.lit(0), F.least(F.col("_cnt"), F.col("_quota") - F.col("_before"))))
-        .select(band_col, "_bucket", "_cnt", "_take")
+    before = F.coalesce(F.sum("_cnt").over(running), F.lit(0))
+    quota = F.ceil(share * F.sum("_cnt").over(by_band)).cast("bigint")
+    cut_buckets = (
+        buckets.withColumns({"_take": quota - before})
+        .where((F.col("_take") > 0) & (F.col("_take") <= F.col("_cnt")))
+        .select(band_col, "_bucket", "_take")
     )
-    # Every row's bucket is in the plan; a left join keeps Spark from adding a
-    # not-null filter that would hash each row a second time.
-    joined = rows.join(F.broadcast(plan), [band_col, "_bucket"], "left")
-    settled = joined.where((F.col("_take") == 0) | (F.col("_take") == F.col("_cnt"))).withColumn(
-        held_col, F.col("_take") > 0
-    )
-    boundary = joined.where((F.col("_take") > 0) & (F.col("_take") < F.col("_cnt")))
-    in_bucket = Window.partitionBy(band_col, "_bucket").orderBy("_h", key)
-    ranked = boundary.withColumn(held_col, F.row_number().over(in_bucket) <= F.col("_take"))
-    out_cols = [*df.columns, band_col, held_col]
-    return settled.select(*out_cols).unionByName(ranked.select(*out_cols))
+    # One bucket, and then one row, per band: at most as many rows as there are bands.
+    boundary = rows.select(band_col, "_bucket", "_h", key).join(F.broadcast(cut_buckets), [band_col, "_bucket"])
+    rank = F.row_number().over(Window.partitionBy(band_col).orderBy("_h", key))
+    cuts = boundary.withColumn("_rank", rank).where(F.col("_rank") == F.col("_take"))
+    cuts = cuts.select(band_col, F.struct(F.col("_h").alias("h"), F.col(key).alias("k")).alias("_cut"))
+    held = F.struct(F.col("_h").alias("h"), F.col(key).alias("k")) <= F.col("_cut")
+    marked = rows.join(F.broadcast(cuts), band_col, "left").withColumn(held_col, F.coalesce(held, F.lit(False)))
+    return marked.select(*df.columns, band_col, held_col)
 
 
 def unseen_in(

@@ -20,7 +20,8 @@ from ratingkit.operators.splits import (
     stratified_holdout,
     unseen_in,
 )
-from ratingkit.plans.data import ENRICHED_COLUMNS, ENRICHED_RATINGS_SQL, enriched_ratings
+from ratingkit.plans.data import ENRICHED_COLUMNS, ENRICHED_RATINGS_SQL, enriched_ratings, rating_view
+from ratingkit.sources.tables import read_table
 from ratingkit.workspace import cached_table, input_key, materialize, write_table
 
 SPLIT_COLUMNS = [*ENRICHED_COLUMNS, "split"]
@@ -40,15 +41,14 @@ class SplitConfig:
 DEFAULT_SPLIT = SplitConfig()
 
 
-def build_three_way_split(enriched: DataFrame, config: SplitConfig = DEFAULT_SPLIT) -> DataFrame:
-    """Split ``enriched`` into train, test and validation.
+def build_three_way_split(rows: DataFrame, config: SplitConfig = DEFAULT_SPLIT) -> DataFrame:
+    """Split ``rows`` into train, test and validation.
 
     Besides ``split`` the result keeps, for audits, each step's band and
     held-out flag before repair: ``outer_band``, ``outer_held``,
     ``inner_band`` and ``inner_held`` (null for validation rows). Each step
     is written before the next reads it, so no step is computed twice.
     """
-    rows = materialize(enriched, "split_input")
     outer = materialize(
         stratified_holdout(
             rows, config.p_validation, config.outer_salt, held_col="outer_held", band_col="outer_band"
@@ -81,11 +81,19 @@ def build_three_way_split(enriched: DataFrame, config: SplitConfig = DEFAULT_SPL
 
 
 def split_table(spark: SparkSession, root: str, config: SplitConfig = DEFAULT_SPLIT) -> DataFrame:
-    """The written split table (with audit columns), built once per session."""
+    """The written split table (with audit columns), built once per session.
+
+    Titles and genres join in the last write, so the steps before carry narrow rows.
+    """
+
+    def build() -> DataFrame:
+        titles = read_table(spark, root, "titles").select("item_id", "title", "genres")
+        return build_three_way_split(rating_view(spark, root), config).join(titles, "item_id", "left")
+
     return cached_table(
         spark,
         ("three_way_split", input_key(root), config),
-        lambda: build_three_way_split(enriched_ratings(spark, root), config),
+        build,
         "three_way_split",
         partition_by=["split"],
     )
