@@ -245,3 +245,19 @@ def test_shared_fits_equal_fresh_fits(spark):
         got = _effect_rows(projected, e.column, 3.0)
         assert all(math.isclose(want[k], got[k], rel_tol=1e-12, abs_tol=1e-12) for k in want)
     assert projected.lams == (3.0,) and projected.mu == fresh.mu
+
+
+def test_popular_genre_threshold_keeps_and_drops_groups(spark):
+    root = data_dir("sf0.001")
+    every = {r["genres"]: r["n"] for r in profiling.genre_rating_intervals_all(spark, root).collect()}
+    limit = sorted(every.values())[len(every) // 2]
+    kept = profiling.genre_rating_intervals(spark, root, min_n=limit).collect()
+    assert {r["genres"] for r in kept} == {g for g, n in every.items() if n >= limit}
+    assert 0 < len(kept) < len(every)
+
+
+def test_approximate_split_holds_out_the_share_of_each_band(spark):
+    bands = splits.stratified_split_approx(spark, data_dir("sf0.001")).groupBy("band")
+    sizes = bands.agg(F.count("*").alias("n"), F.count_if("held_out").alias("held")).collect()
+    assert len(sizes) > 1
+    assert all(r["held"] == -(-r["n"] // 10) for r in sizes)
