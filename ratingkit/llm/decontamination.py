@@ -67,18 +67,18 @@ def _automaton(items: tuple[tuple[int, str], ...], error_rate: float) -> ahocora
 
 def matches(text: str, items: tuple[tuple[int, str], ...], error_rate: float) -> Iterator[tuple[int, int, int]]:
     """Item id, least distance and end for each item in a normalised text."""
-    automaton, best, tried = _automaton(items, error_rate), {}, {}
+    automaton, best, tried = _automaton(items, error_rate), {}, set()
     if not len(automaton):
         return
     for last, (size, places) in automaton.iter(text):
         for number, start, budget in places:
             begin = last + 1 - size - start  # where the item would begin
-            if best.get(number, (1,))[0] == 0 or begin < tried.get(number, -1):
+            if best.get(number, (1,))[0] == 0 or (number, begin) in tried:
                 continue
             item = items[number][1]
             low = max(0, begin - budget)
             distance, end = edit_distance(item, text[low : begin + len(item) + 2 * budget + 1])
-            tried[number] = begin + 1  # further pieces of the same place begin here too
+            tried.add((number, begin))  # further pieces of the same place begin here too
             if distance <= budget and distance < best.get(number, (len(item) + 1,))[0]:
                 best[number] = (distance, low + end)
     for number, (distance, end) in sorted(best.items()):
