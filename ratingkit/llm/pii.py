@@ -80,7 +80,7 @@ def luhn(digits: str) -> int:
 
 def _card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
-    if luhn(digits) or len(set(digits)) == 1:
+    if len(digits) < 13 or luhn(digits) or len(set(digits)) == 1:
         return None
     body = _symbols(digits[:-1], key)
     return _digits_into(text, body + str(-luhn(body + "0") % 10))
@@ -148,16 +148,36 @@ def _phone(text: str, key: bytes) -> str | None:
 _KINDS = {"card": _card, "iban": _iban, "ip": _ip, "day": _day, "ssn": _ssn, "phone": _phone}
 
 
+def _ends(match: re.Match) -> list[int]:
+    """Where a value may end: the last parts of a card number or an IBAN may be the next words.
+
+    Ends that leave the 16 digits of most cards come first, then the longest.
+    """
+    start, end = match.span()
+    if match.lastgroup not in ("card", "iban"):
+        return [end]
+    ends = [end, *(i for i in range(end - 1, start, -1) if match.string[i] in " -")]
+    if match.lastgroup == "card":
+        ends.sort(key=lambda i: sum(c in _DIGIT for c in match.string[start:i]) != 16)
+    return ends
+
+
 def pseudonyms(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """``text`` with pseudonyms, and the kind, start and end of each in it."""
     found = []
     if "@" in text:
         found = [(m.start(), m.end(), "email", _symbols(m[1], key) + m[0][len(m[1]) :]) for m in EMAIL.finditer(text)]
     taken = [(a, b) for a, b, *_ in found]
-    for m in NUMBERS.finditer(text):
-        new = _KINDS[m.lastgroup](m[0], key)
-        if new is not None and not any(a < m.end() and m.start() < b for a, b in taken):
-            found.append((m.start(), m.end(), m.lastgroup, new))
+    at = 0
+    while m := NUMBERS.search(text, at):
+        start, at = m.start(), m.start() + 1
+        for end in _ends(m):
+            new = _KINDS[m.lastgroup](text[start:end], key)
+            if new is not None:
+                at = end
+                if not any(a < end and start < b for a, b in taken):
+                    found.append((start, end, m.lastgroup, new))
+                break
     parts, spans, at = [], [], 0
     for a, b, kind, new in sorted(found):
         parts += [text[at:a], new]

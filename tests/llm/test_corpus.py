@@ -64,6 +64,10 @@ def test_pseudonyms_keep_format_and_links(spark, docs, nothing):
         assert len(pii.pseudonyms(new, key)[1]) == 2  # still valid
     for other in ("4539 1488 0343 6468", "2023-02-29", "999.1.1.1", "v1.2.3.4.5", "666-12-1234"):
         assert pii.pseudonyms(f"la {other}", key) == (f"la {other}", [])
+    # Made-up lines in which other numbers and capitals stand right beside a value.
+    for value, line in ((valid[0], "la {} 123"), (valid[0], "2019 {} 12/25"), (valid[1], "{} MADE IN"), ("212-555-0100", "9999 {} 12")):
+        (_, a, b), = pii.pseudonyms(line.format(value), key)[1]
+        assert line.format(value)[a:b] == value
     assert Counter(r.text for r in pii.pseudonymise(docs, "k").collect()) == Counter(r.text for r in docs.collect())
     assert pii.with_pseudonyms(docs, "k").columns == docs.columns and pii.pseudonymise(nothing, "k").count() == 0
 
@@ -207,6 +211,11 @@ def test_edited_test_items_are_found(spark, nothing):
     far = list(item)
     for i in range(0, len(item), 8):
         far[i] = "z"
+    # Repetitive texts, in which pieces also stand where the item does not.
+    for _ in range(3000):
+        short, text = ("".join(rng.choices("ab", k=k)) for k in (rng.randint(8, 14), rng.randint(5, 40)))
+        least = decontamination.edit_distance(short, text)[0]
+        assert [m[1] for m in decontamination.matches(text, ((1, short),), 0.2)] == [least] * (least <= int(0.2 * len(short)))
     texts = [f"la {item.upper()} mi", f"la {''.join(edited)} mi", f"la {''.join(far)} mi", None, "", "la " * 30_000]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "la"), (None, item + " sol")], "item_id long, text string")
