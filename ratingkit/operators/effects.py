@@ -62,7 +62,8 @@ class EffectsFit:
 
     Each table has the key column, ``n`` (training rows with that key),
     ``b_0 .. b_{K-1}`` (one effect per penalty in ``lams``) and, for gated
-    effects, ``se``.
+    effects, ``se``. The first effect's also has ``deviation``, its mean less
+    ``mu``, from which joins work out all its penalties.
     """
 
     mu: float
@@ -76,7 +77,7 @@ class EffectsFit:
         t = self.tables[column]
         if lam_index is None:
             return t
-        keep = [c for c in t.columns if not c.startswith("b_")]
+        keep = [c for c in t.columns if not c.startswith("b_") and c != "deviation"]
         return t.select(*keep, F.col(f"b_{lam_index}").alias("b"))
 
     def restrict(self, n_effects: int, lams: Sequence[float]) -> EffectsFit:
@@ -101,14 +102,26 @@ def _key_cond(effect: Effect, alias: str) -> Column:
     return F.col(effect.column) == F.col(alias)
 
 
-def _attach(rows: DataFrame, fit_table: DataFrame, effect: Effect, tag: str, with_se: bool = False) -> DataFrame:
-    """Left-join one effect table onto ``rows``, adding ``_b{tag}_{k}`` (and ``_se{tag}``)."""
-    effect_cols = [c for c in fit_table.columns if c.startswith("b_")]
-    cols = [F.col(effect.column).alias(f"_k{tag}"), *[F.col(c).alias(f"_b{tag}_{c[2:]}") for c in effect_cols]]
+def _attach(
+    rows: DataFrame, fit: EffectsFit, effect: Effect, tag: str, lam_indexes: Sequence[int], with_se: bool = False
+) -> tuple[DataFrame, dict[int, Column], list[str]]:
+    """Left-join one effect onto ``rows``.
+
+    Also returns the effect at each penalty in ``lam_indexes``, and the names of
+    the columns added, to be dropped once it is used: two if the table has
+    ``deviation``, else one per penalty; with ``with_se`` also ``_se{tag}``.
+    """
+    table = fit.tables[effect.column]
+    if "deviation" in table.columns:
+        names = {"deviation": f"_d{tag}", "n": f"_n{tag}"}
+        values = {k: shrunk(F.col(f"_d{tag}"), F.col(f"_n{tag}"), fit.lams[k]) for k in lam_indexes}
+    else:
+        names = {f"b_{k}": f"_b{tag}_{k}" for k in lam_indexes}
+        values = {k: F.col(f"_b{tag}_{k}") for k in lam_indexes}
     if with_se:
-        cols.append(F.col("se").alias(f"_se{tag}"))
-    t = fit_table.select(*cols)
-    return rows.join(t, _key_cond(effect, f"_k{tag}"), "left").drop(f"_k{tag}")
+        names["se"] = f"_se{tag}"
+    t = table.select(F.col(effect.column).alias(f"_k{tag}"), *[F.col(c).alias(name) for c, name in names.items()])
+    return rows.join(t, _key_cond(effect, f"_k{tag}"), "left").drop(f"_k{tag}"), values, list(names.values())
 
 
 def _shrunk(sums: list[Column], n: Column, lams: Sequence[float]) -> list[Column]:
@@ -122,7 +135,12 @@ def shrunk_mean(total: Column, n: Column, mu: float, lam: float) -> Column:
     Sums of half stars are exact, so keys with equal ratings get equal values in
     whatever order their rows are added.
     """
-    return (total / n - F.lit(mu)) * (n / (n + F.lit(float(lam))))
+    return shrunk(total / n - F.lit(mu), n, lam)
+
+
+def shrunk(deviation: Column, n: Column, lam: float) -> Column:
+    """A deviation seen in ``n`` rows, shrunk by ``lam``."""
+    return deviation * (n / (n + F.lit(float(lam))))
 
 
 def _fit_key(
@@ -132,7 +150,7 @@ def _fit_key(
     if residuals is None:
         agg = rows.groupBy(effect.column).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("_s"))
         means = [shrunk_mean(F.col("_s"), F.col("n"), mu, lam).alias(f"b_{k}") for k, lam in enumerate(lams)]
-        return agg.select(effect.column, "n", *means)
+        return agg.select(effect.column, "n", (F.col("_s") / F.col("n") - F.lit(mu)).alias("deviation"), *means)
     agg = rows.groupBy(effect.column).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(r).alias(f"_s{k}") for k, r in enumerate(residuals)],
@@ -207,15 +225,15 @@ def fit_effects(
     def residual_rows(source: DataFrame) -> tuple[DataFrame, list[Column] | None]:
         if not fitted:
             return source.select(*keys, "rating", r0), None
-        rows = source.select(*keys, r0)
+        rows, added = source.select(*keys, r0), []
+        res = [F.col("_r0")] * len(lams)
         for j, prev in enumerate(fitted):
-            rows = _attach(rows, fit.tables[prev.column], prev, str(j))
-        res = []
-        for k in range(len(lams)):
-            r = F.col("_r0")
-            for j in range(len(fitted)):
-                r = r - F.col(f"_b{j}_{k}")
-            res.append(r)
+            if len(added) > 2:  # subtract what is joined, so that a row holds one effect's penalties at a time
+                rows = rows.withColumns({f"_r{k}": r for k, r in enumerate(res)}).drop(*added)
+                res, added = [F.col(f"_r{k}") for k in range(len(lams))], []
+            rows, values, names = _attach(rows, fit, prev, str(j), range(len(lams)))
+            res = [r - values[k] for k, r in enumerate(res)]
+            added += names
         return rows, res
 
     for e in head:
@@ -241,15 +259,11 @@ def fit_effects(
             f"{name}_cells",
         )
         for e in tail[len(done) :]:
-            c = cells
+            c, left = cells, [F.col(f"_s{k}") for k in range(len(lams))]
             for j, prev in enumerate(done):
-                c = _attach(c, fit.tables[prev.column], prev, f"c{j}")
-            sums = []
-            for k in range(len(lams)):
-                s = F.col(f"_s{k}")
-                for j in range(len(done)):
-                    s = s - F.col("n") * F.col(f"_bc{j}_{k}")
-                sums.append(F.sum(s).alias(f"_t{k}"))
+                c, values, _ = _attach(c, fit, prev, f"c{j}", range(len(lams)))
+                left = [s - F.col("n") * values[k] for k, s in enumerate(left)]
+            sums = [F.sum(s).alias(f"_t{k}") for k, s in enumerate(left)]
             agg = c.groupBy(e.column).agg(F.sum("n").alias("n"), *sums)
             table = agg.select(
                 e.column,
@@ -310,28 +324,31 @@ def predictions(
     effect adds 0 unless its ``se <= max_se``. Predictions are not clipped.
     """
     effects = fit.effects[: n_effects if n_effects is not None else len(fit.effects)]
-    out = rows
-    for j, e in enumerate(effects):
-        out = _attach(out, fit.tables[e.column], e, f"p{j}", with_se=e.gated)
-    missing = F.lit(False)
+    lam_indexes = sorted({cfg.lam_index for cfg in configs})
+    out, added, missing = rows, [], F.lit(False)
+    preds = [F.lit(fit.mu)] * len(configs)
+
+    def summed() -> DataFrame:
+        """``out`` with the sums so far in place of the joined effects."""
+        return out.withColumns({"_unscored": missing, **{f"_pred{k}": p for k, p in enumerate(preds)}}).drop(*added)
+
     for j, e in enumerate(effects):
+        if len(added) > 2:
+            out, added, missing = summed(), [], F.col("_unscored")
+            preds = [F.col(f"_pred{k}") for k in range(len(configs))]
+        out, values, names = _attach(out, fit, e, f"p{j}", lam_indexes, with_se=e.gated)
+        added += names
         if e.unseen == "null":
-            missing = missing | F.col(f"_bp{j}_0").isNull()
-    cols = {"_unscored": missing}
-    for k, cfg in enumerate(configs):
-        pred = F.lit(fit.mu)
-        for j, e in enumerate(effects):
-            term = F.col(f"_bp{j}_{cfg.lam_index}")
+            missing = missing | values[lam_indexes[0]].isNull()
+        for k, cfg in enumerate(configs):
+            term = values[cfg.lam_index]
             if e.gated and cfg.max_se is not None:
                 term = F.when(F.col(f"_sep{j}") <= F.lit(float(cfg.max_se)), term)
             if e.unseen == "zero" or e.gated:
                 term = F.coalesce(term, F.lit(0.0))
-            pred = pred + term
-        cols[f"_pred{k}"] = F.when(~missing, pred)
-    n_lams = len(fit.lams)
-    drop = [f"_bp{j}_{k}" for j in range(len(effects)) for k in range(n_lams)]
-    drop += [f"_sep{j}" for j in range(len(effects))]
-    return out.withColumns(cols).drop(*drop)
+            preds[k] = preds[k] + term
+    preds = [F.when(~missing, p) for p in preds]
+    return summed()
 
 
 def error_sums(scored: DataFrame, n_configs: int, label: str = "rating", by: Sequence[str] = ()) -> DataFrame:
