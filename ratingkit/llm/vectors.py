@@ -14,6 +14,8 @@ from ratingkit.llm.groups import pair_tiles, whole_tiles
 from ratingkit.workspace import materialize
 
 TILE_ROWS = 2048
+#: Codes of each vector, from different rotations, and the tables that each code enters.
+CODES = ("code", "second_code")
 TABLES, TABLE_BITS = 4, 16
 
 
@@ -51,11 +53,13 @@ def near_duplicate_vectors(
     nothing, and neither do vectors of different lengths.
 
     The rotation behind the codes is learned from ``sample_rows`` vectors, those
-    with the smallest hashes; all vectors are indexed. Each 64-bit code enters
-    four tables of 16 bits. Pairs that differ in at most one bit in some table,
-    and in ``max_bits`` overall, are compared by cosine in double precision, so
-    no link is false. Up to 7 differing bits are always found, more nearly
-    always. Equal vectors are compared once and counted as often as they occur.
+    with the smallest hashes; all vectors are indexed. Each vector has two 64-bit
+    codes from different rotations, and each code enters four tables of 16 bits.
+    Pairs that differ in at most one bit in some table, and in ``max_bits`` of
+    its whole code, are compared by cosine in double precision, so no link is
+    false. Up to 7 differing bits in either code are always found. About 95% of
+    links at a cosine of 0.9 are found, and more of the closer ones. Equal
+    vectors are compared once and counted as often as they occur.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     node = F.xxhash64(F.sha2(F.array_join("embedding", ","), 256))
@@ -90,12 +94,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _projections(distinct: DataFrame, sample_rows: int) -> dict[int, np.ndarray]:
-    """By vector length, what turns vectors into codes."""
+    """By vector length, what turns vectors into the bits of all their codes."""
     sample = distinct.orderBy("node").limit(sample_rows).select("embedding").toArrow()["embedding"].to_pylist()
     by_length: dict[int, list] = {}
     for v in sample:
         by_length.setdefault(len(v), []).append(v)
-    return {n: iterative_quantisation(_unit(np.array(v)), TABLES * TABLE_BITS) for n, v in by_length.items()}
+    units = {n: _unit(np.array(v)) for n, v in by_length.items()}
+    return {n: np.hstack([iterative_quantisation(v, TABLES * TABLE_BITS, seed=i) for i in range(len(CODES))]) for n, v in units.items()}
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -110,6 +115,9 @@ def _compared(distinct: DataFrame, projections: dict[int, np.ndarray], min_cosin
     random = np.random.default_rng(1)
     spare = {n: p for n, p in projections.items()}
 
+    entry = ["cell", "node", *CODES, "home"]
+    schema = ", ".join(f"{c} {'boolean' if c == 'home' else 'long'}" for c in entry)
+
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each code's place in every table, and the places one bit away that hold a 0 where it has a 1."""
         for batch in batches:
@@ -117,19 +125,19 @@ def _compared(distinct: DataFrame, projections: dict[int, np.ndarray], min_cosin
             for length in np.unique(lengths):
                 own = batch.filter(pa.array(lengths == length))
                 if length not in spare:
-                    spare[length] = random.standard_normal((length, TABLES * TABLE_BITS))
+                    spare[length] = random.standard_normal((length, len(CODES) * TABLES * TABLE_BITS))
                 bits = _unit(_matrix(own["embedding"])) @ spare[length] >= 0
-                codes = np.packbits(bits, axis=1, bitorder="little").view("<u8")[:, 0]
+                codes = np.packbits(bits, axis=1, bitorder="little").view("<u8")
                 nodes = own["node"].to_numpy()
-                for t in range(TABLES):
-                    value = ((codes >> np.uint64(t * TABLE_BITS)) & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
+                for t in range(len(CODES) * TABLES):
+                    value = _part(codes[:, t // TABLES], t % TABLES).astype(np.int64)
                     row, bit = np.nonzero((value[:, None] >> np.arange(TABLE_BITS)) & 1)
                     at = np.concatenate([np.arange(len(value)), row])
-                    cell = np.concatenate([value, value[row] ^ (1 << bit)]) + ((int(length) * TABLES + t) << TABLE_BITS)
+                    cell = np.concatenate([value, value[row] ^ (1 << bit)]) + ((int(length) * len(CODES) * TABLES + t) << TABLE_BITS)
                     home = np.arange(len(at)) < len(value)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(cell), pa.array(nodes[at]), pa.array(codes[at].view(np.int64)), pa.array(home)],
-                        ["cell", "node", "code", "home"],
+                        [pa.array(cell), pa.array(nodes[at]), *(pa.array(c[at].view(np.int64)) for c in codes.T), pa.array(home)],
+                        entry,
                     )
 
     tile = ["cell", "low", "high"]
@@ -137,17 +145,17 @@ def _compared(distinct: DataFrame, projections: dict[int, np.ndarray], min_cosin
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The entries that have a candidate in their tile."""
         for table, cuts in whole_tiles(batches, tile):
-            columns = {c: table[c].to_numpy() for c in ("code", "home", "part", "low", "high", "cell")}
+            columns = {c: table[c].to_numpy() for c in (*CODES, "home", "part", "low", "high", "cell")}
             found = np.zeros(table.num_rows, bool)
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 if columns["home"][a:b].any():
                     left, right = _pairs({c: v[a:b] for c, v in columns.items()}, max_bits)
                     found[a + left] = found[a + right] = True
-            yield from table.filter(pa.array(found)).select(["cell", "node", "code", "home"]).to_batches()
+            yield from table.filter(pa.array(found)).select(entry).to_batches()
 
     def reranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_tiles(batches, tile):
-            columns = {c: table[c].to_numpy() for c in ("code", "home", "part", "low", "high", "cell", "node", "copies")}
+            columns = {c: table[c].to_numpy() for c in (*CODES, "home", "part", "low", "high", "cell", "node", "copies")}
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 own = {c: v[a:b] for c, v in columns.items()}
                 left, right = _pairs(own, max_bits)
@@ -164,39 +172,47 @@ def _compared(distinct: DataFrame, projections: dict[int, np.ndarray], min_cosin
                     ["node", "other", "links"],
                 )
 
-    placed = distinct.select("node", "embedding").mapInArrow(entries, "cell long, node long, code long, home boolean")
-    found = pair_tiles(placed, ["cell"], "node", TILE_ROWS).mapInArrow(candidates, "cell long, node long, code long, home boolean")
+    placed = distinct.select("node", "embedding").mapInArrow(entries, schema)
+    found = pair_tiles(placed, ["cell"], "node", TILE_ROWS).mapInArrow(candidates, schema)
     found = materialize(found.distinct(), "vector-candidates")
     tiles = pair_tiles(found, ["cell"], "node", TILE_ROWS).join(distinct.select("node", "copies", "embedding"), "node")
     tiles = tiles.repartition(*tile).sortWithinPartitions(*tile)
     return tiles.mapInArrow(reranked, "node long, other long, links long")
 
 
+def _part(codes: np.ndarray, table: int) -> np.ndarray:
+    """The bits of codes that enter a table."""
+    return (codes >> np.uint64(table * TABLE_BITS)) & np.uint64((1 << TABLE_BITS) - 1)
+
+
 def _pairs(tile: dict[str, np.ndarray], max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Candidate pairs of a tile, each pair of vectors in one tile of all tables only.
 
-    That is the first table in which their codes differ in at most one bit. An
-    entry one bit away from its own place only meets those that are at home there.
+    That is the first table in which their codes differ in at most one bit, of
+    those whose whole codes differ in at most ``max_bits``. An entry one bit away
+    from its own place only meets those that are at home there.
     """
-    codes, home, part = tile["code"].view(np.uint64), tile["home"], tile["part"]
-    table = int(tile["cell"][0] >> TABLE_BITS) % TABLES
+    codes, home, part = [tile[c].view(np.uint64) for c in CODES], tile["home"], tile["part"]
+    table = int(tile["cell"][0] >> TABLE_BITS) % (len(CODES) * TABLES)
+    own = codes[table // TABLES]
     low, high = tile["low"][0], tile["high"][0]
     a = np.flatnonzero(home & (part == low))
-    b = np.arange(len(codes)) if low == high else np.flatnonzero(part == high)
+    b = np.arange(len(home)) if low == high else np.flatnonzero(part == high)
     left, right = [], []
     for first, second in ((a, b),) if low == high else ((a, b), (np.flatnonzero(home & (part == high)), np.flatnonzero(~home & (part == low)))):
         for i in range(0, len(first), 512):
             rows = first[i : i + 512]
-            differing = codes[rows, None] ^ codes[None, second]
-            near = np.bitwise_count(differing) <= max_bits
+            near = np.bitwise_count(own[rows, None] ^ own[None, second]) <= max_bits
             if low == high:
                 near &= ~home[second] | (rows[:, None] < second)
             x, y = np.nonzero(near)
-            differing = differing[x, y]
+            x, y = rows[x], second[y]
             keep = np.ones(len(x), bool)
+            differing = [c[x] ^ c[y] for c in codes[: table // TABLES + 1]]
             for t in range(table):
-                keep &= np.bitwise_count((differing >> np.uint64(t * TABLE_BITS)) & np.uint64((1 << TABLE_BITS) - 1)) > 1
-            left.append(rows[x[keep]])
-            right.append(second[y[keep]])
+                code = differing[t // TABLES]
+                keep &= (np.bitwise_count(_part(code, t % TABLES)) > 1) | (np.bitwise_count(code) > max_bits)
+            left.append(x[keep])
+            right.append(y[keep])
     none = np.zeros(0, np.int64)
     return np.concatenate([none, *left]), np.concatenate([none, *right])

@@ -278,6 +278,19 @@ def test_vector_links(spark, monkeypatch, noise, tile_rows):
     assert all(r.kept == (i == r.component_id) for i, r in out.items())
 
 
+def test_vector_links_just_above_the_least_cosine(spark):
+    rng = np.random.default_rng(4)
+    base, away = rng.standard_normal((2, 2000, 64))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    away -= (away * base).sum(axis=1)[:, None] * base
+    away /= np.linalg.norm(away, axis=1)[:, None]
+    cosine = rng.uniform(0.9001, 0.93, (2000, 1))
+    made = np.vstack([base, cosine * base + np.sqrt(1 - cosine**2) * away])
+    table = spark.createDataFrame(list(enumerate(made.tolist())), "vec_id long, embedding array<double>")
+    found = vectors.near_duplicate_vectors(table).filter("n_links > 0").count()
+    assert found >= 0.97 * len(made), found
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
