@@ -1,4 +1,4 @@
-"""Find licence notices through their rarest words."""
+"""Find licence notices through the rarest word of each."""
 
 from __future__ import annotations
 
@@ -47,28 +47,22 @@ TEMPLATES = (
     Template("cc0", "dedicated to the public domain under cc0 1 0", "public domain under cc0"),
     Template("proprietary", "copyright all rights reserved", "all rights reserved"),
 )
-#: So many of a file's rarest licence words are looked up.
-RAREST = 8
 
 
 class _Index:
-    """Where each licence word stands in the templates, and how rare it is in the corpus."""
+    """The templates as numbers of licence words, and the word of each key that is rarest in the corpus."""
 
     def __init__(self, idf: dict[str, float]):
         words = sorted({w for t in [*PHRASES, *(t.text for t in TEMPLATES)] for w in t.split()})
         order = np.argsort(hash_words(words))
         self.words = [words[i] for i in order]
         self.hashes = hash_words(self.words)
-        self.idf = np.array([idf.get(w, 0.0) for w in self.words])
         number = {w: i for i, w in enumerate(self.words)}
         self.texts = [np.array([number[w] for w in t.text.split()]) for t in TEMPLATES]
         self.keys = [np.array([number[w] for w in t.key.split()]) for t in TEMPLATES]
         self.key_at = [next(i for i in range(len(t)) if (t[i : i + len(k)] == k).all()) for t, k in zip(self.texts, self.keys, strict=True)]
         self.phrases = [(np.array([number[w] for w in p.split()]), label) for p, label in PHRASES.items()]
-        self.postings: list[list[tuple[int, int]]] = [[] for _ in words]
-        for t, text in enumerate(self.texts):
-            for at, w in enumerate(text):
-                self.postings[w].append((t, at))
+        self.rarest_at = [max(range(len(k)), key=lambda i: idf.get(k[i], 0.0)) for k in (t.key.split() for t in TEMPLATES)]
 
     def numbers(self, block: Block) -> np.ndarray:
         """For each word of a block which licence word it is, or -1."""
@@ -78,20 +72,20 @@ class _Index:
 
     def notices(self, text: np.ndarray) -> Iterator[tuple[str, int, float]]:
         """Label, place and share of agreeing words of each notice in a text of licence word numbers."""
-        places = np.flatnonzero(text >= 0)
-        present = np.unique(text[places])
-        rarest = present[np.argsort(-self.idf[present], kind="stable")[:RAREST]]
-        places = places[np.isin(text[places], rarest)]
-        # Postings that agree on where a template would begin meet in one candidate.
-        begins = {(t, p - at) for p, w in zip(places.tolist(), text[places].tolist(), strict=True) for t, at in self.postings[w]}
-        for t, begin in sorted(begins):
-            key, at = self.keys[t], begin + self.key_at[t]
-            if at < 0 or at + len(key) > len(text) or not (text[at : at + len(key)] == key).all():
+        present = np.zeros(len(self.words), bool)
+        present[text[text >= 0]] = True
+        for t, (template, key, rarest_at) in enumerate(zip(self.texts, self.keys, self.rarest_at, strict=True)):
+            if not present[key].all():
                 continue
-            template = self.texts[t]
-            low, high = max(0, begin), min(len(text), begin + len(template))
-            agreeing = int((text[low:high] == template[low - begin : high - begin]).sum())
-            yield TEMPLATES[t].label, at, agreeing / len(template)
+            starts = np.flatnonzero(text == key[rarest_at]) - rarest_at
+            starts = starts[(starts >= 0) & (starts + len(key) <= len(text))]
+            for i, w in enumerate(key):
+                starts = starts[text[starts + i] == w]
+            for at in starts.tolist():
+                begin = at - self.key_at[t]
+                low, high = max(0, begin), min(len(text), begin + len(template))
+                agreeing = int((text[low:high] == template[low - begin : high - begin]).sum())
+                yield TEMPLATES[t].label, at, agreeing / len(template)
 
 
 def licence_word_idf(docs: DataFrame) -> dict[str, float]:
@@ -127,9 +121,9 @@ def scan(docs: DataFrame) -> DataFrame:
     are distinct, sorted and joined by commas. A null text has no words.
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
 
-    A notice is found through the document's eight licence words that are rarest
-    in the corpus: they must agree on where a template begins, and its mandatory
-    phrase must stand there.
+    A notice is found wherever the mandatory phrase of its template stands. Only
+    templates with all words of that phrase in the document are looked for, at
+    the places of the word that is rarest in the corpus.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     idf = licence_word_idf(rows)

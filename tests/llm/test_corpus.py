@@ -149,6 +149,17 @@ def test_licences_by_phrase_and_notice(spark, nothing):
     assert licenses.scan(nothing).count() == 0
 
 
+def test_every_notice_of_a_document_is_found(spark):
+    # Made-up files: several notices each, and one notice among all other licence words.
+    notices = {t.label: t.text for t in licenses.TEMPLATES}
+    words = sorted({w for t in licenses.TEMPLATES for w in t.text.split()})
+    texts = [f"{notices['mit']}. All rights reserved.", f"{licenses.TEMPLATES[0].text}. {notices['bsd']}. All rights reserved.", " la ".join([*words, notices["bsd"]]), " la ".join(notices.values())]
+    others = [(i, "la mi") for i in range(10, 20)]
+    docs = spark.createDataFrame([*enumerate(texts), *others], "doc_id long, text string")
+    out = {r.doc_id: r.labels for r in licenses.scan(docs).collect()}
+    assert [out[i] for i in range(4)] == ["mit,proprietary", "bsd,mit,proprietary", "bsd", ",".join(sorted(notices))]
+
+
 def components(n, pairs):
     label = list(range(n))
     changed = True
