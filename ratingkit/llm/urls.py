@@ -43,8 +43,10 @@ RULES = (
 #: Hosts and folders that carry no text worth keeping.
 PATTERNS = (
     Rule("block", r"^([^/]*[.-])?spam[.-]", ("spam",)),
-    Rule("block", r"^([^/]*\.)?(ads?|adserver|doubleclick)\.", ("ad",)),
-    Rule("block", r"^([^/]*\.)?ads\.", ("ads",)),
+    Rule("block", r"^([^/]*\.)?ad[.-]", ("ad",)),
+    Rule("block", r"^([^/]*\.)?ads[.-]", ("ads",)),
+    Rule("block", r"^([^/]*\.)?adserver[.-]", ("adserver",)),
+    Rule("block", r"^([^/]*\.)?doubleclick[.-]", ("doubleclick",)),
     Rule("block", r"^([^/]*[.-])?casino[.-]", ("casino",)),
     Rule("block", r"^([^/]*[.-])?porn[.-]", ("porn",)),
     Rule("block", r"/wp-login\.php$", ("wp", "login", "php")),

@@ -257,6 +257,15 @@ def test_url_rules(spark, nothing):
     assert urls.judge(pages.limit(0)).count() == 0
 
 
+def test_every_url_pattern_blocks(spark):
+    blocked = [f"http://{a}{word}{b}example.org/la" for word in ("ad", "ads", "adserver", "doubleclick", "spam", "casino", "porn") for a in ("", "m.") for b in (".", "-mi.")]
+    blocked += ["http://example.org/wp-login.php", "http://example.org/cgi-bin/la"]
+    allowed = ["http://adsorb.example.org/", "http://example.org/ads.html", "http://read.example.org/ad-la"]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    out = {r.page_id: r.verdict for r in urls.judge(pages).collect()}
+    assert [out[i] for i in range(len(out))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
 def test_tokens_are_those_of_the_tokenizer(docs, rows, nothing):
     encode = bpe.tokenizer(bpe.read_ranks(bpe.default_ranks())).encode_ordinary
     want = Counter()
