@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,17 +24,17 @@ _DIGIT, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJ
 
 EMAIL = re.compile(r"(?<![\w.+-])([A-Za-z0-9][\w.+-]*)@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", re.A)
 #: Values with digits, most specific first.
-NUMBERS = re.compile(
-    r"""(?<![\w.])(?:
-    (?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
-  | (?P<ip>\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
-  | (?P<day>\d{4}-\d\d-\d\d(?![\w-])|\d\d[./]\d\d[./]\d{4}(?!\w))
-  | (?P<ssn>\d{3}-\d\d-\d{4}(?![\w-]))
-  | (?P<card>\d(?:[ -]?\d){12,18}(?![\w-]))
-  | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?![\w-]))
-    )""",
-    re.X | re.A,
-)
+FORMATS = {
+    "iban": r"[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w)",
+    "ip": r"\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
+    "day": r"\d{4}-\d\d-\d\d(?![\w-])|\d\d[./]\d\d[./]\d{4}(?!\w)",
+    "ssn": r"\d{3}-\d\d-\d{4}(?![\w-])",
+    "card": r"\d(?:[ -]?\d){12,18}(?![\w-])",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?![\w-])",
+}
+NUMBERS = re.compile(rf"(?<![\w.])(?:{'|'.join(f'(?P<{kind}>{form})' for kind, form in FORMATS.items())})", re.A)
+#: For each format those after it, to try where a value of it turns out not to be valid.
+_LATER = {kind: [(k, re.compile(FORMATS[k], re.A)) for k in list(FORMATS)[i + 1 :]] for i, kind in enumerate(FORMATS)}
 
 
 @lru_cache(maxsize=100_000)
@@ -148,20 +149,32 @@ def _phone(text: str, key: bytes) -> str | None:
 _KINDS = {"card": _card, "iban": _iban, "ip": _ip, "day": _day, "ssn": _ssn, "phone": _phone}
 
 
-def _ends(match: re.Match) -> list[int]:
+def _ends(kind: str, match: re.Match) -> list[int]:
     """Where a value may end: the last parts of a card number or an IBAN may be the next words.
 
     Ends that leave the 16 digits of most cards come first, then the longest.
     """
     start, end = match.span()
-    if match.lastgroup not in ("card", "iban"):
+    if kind not in ("card", "iban"):
         return [end]
     ends = [end, *(i for i in range(end - 1, start, -1) if match.string[i] in " -")]
-    if match.lastgroup == "card":
+    if kind == "card":
         ends.sort(key=lambda i: sum(c in _DIGIT for c in match.string[start:i]) != 16)
     return ends
 
 
+def _replacement(match: re.Match, key: bytes) -> tuple[int, str, str] | None:
+    """End, kind and pseudonym of the first format with a valid value where ``match`` starts."""
+    text, start = match.string, match.start()
+    later = ((kind, form.match(text, start)) for kind, form in _LATER[match.lastgroup])
+    for kind, found in chain([(match.lastgroup, match)], later):
+        for end in _ends(kind, found) if found else ():
+            new = _KINDS[kind](text[start:end], key)
+            if new is not None:
+                return end, kind, new
+    return None
+
+
 def pseudonyms(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """``text`` with pseudonyms, and the kind, start and end of each in it."""
     found = []
@@ -171,13 +184,10 @@ def pseudonyms(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     at = 0
     while m := NUMBERS.search(text, at):
         start, at = m.start(), m.start() + 1
-        for end in _ends(m):
-            new = _KINDS[m.lastgroup](text[start:end], key)
-            if new is not None:
-                at = end
-                if not any(a < end and start < b for a, b in taken):
-                    found.append((start, end, m.lastgroup, new))
-                break
+        if valid := _replacement(m, key):
+            at, kind, new = valid
+            if not any(a < at and start < b for a, b in taken):
+                found.append((start, at, kind, new))
     parts, spans, at = [], [], 0
     for a, b, kind, new in sorted(found):
         parts += [text[at:a], new]

@@ -65,7 +65,8 @@ def test_pseudonyms_keep_format_and_links(spark, docs, nothing):
     for other in ("4539 1488 0343 6468", "2023-02-29", "999.1.1.1", "v1.2.3.4.5", "666-12-1234"):
         assert pii.pseudonyms(f"la {other}", key) == (f"la {other}", [])
     # Made-up lines in which other numbers and capitals stand right beside a value.
-    for value, line in ((valid[0], "la {} 123"), (valid[0], "2019 {} 12/25"), (valid[1], "{} MADE IN"), ("212-555-0100", "9999 {} 12")):
+    for value, line in ((valid[0], "la {} 123"), (valid[0], "2019 {} 12/25"), (valid[1], "{} MADE IN"), ("212-555-0100", "9999 {} 12"),
+                        *(("212-555-0100", "la {} " + "123456789"[:n]) for n in range(3, 10))):
         (_, a, b), = pii.pseudonyms(line.format(value), key)[1]
         assert line.format(value)[a:b] == value
     assert Counter(r.text for r in pii.pseudonymise(docs, "k").collect()) == Counter(r.text for r in docs.collect())
