@@ -51,11 +51,11 @@ def edit_distance(item: str, text: str) -> tuple[int, int]:
 
 
 @lru_cache(maxsize=2)
-def _automaton(items: tuple[tuple[int, str], ...], error_rate: float) -> ahocorasick.Automaton:
+def _automaton(items: tuple[tuple[int, str], ...], error_rate: float, min_chars: int) -> ahocorasick.Automaton:
     """Finds the pieces; each leads to the items that have it and where."""
     found: dict[str, list[tuple[int, int, int]]] = {}
     for number, (_, text) in enumerate(items):
-        budget = int(len(text) * error_rate)
+        budget = int(len(text) * error_rate) if len(text) >= min_chars else 0
         for start, piece in pieces(text, budget):
             found.setdefault(piece, []).append((number, start, budget))
     automaton = ahocorasick.Automaton()
@@ -65,9 +65,17 @@ def _automaton(items: tuple[tuple[int, str], ...], error_rate: float) -> ahocora
     return automaton
 
 
-def matches(text: str, items: tuple[tuple[int, str], ...], error_rate: float) -> Iterator[tuple[int, int, int]]:
-    """Item id, least distance and end for each item in a normalised text."""
-    automaton, best, tried = _automaton(items, error_rate), {}, set()
+def _cuts_word(text: str, at: int) -> bool:
+    """Whether letters or digits stand on both sides of a place."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
+def matches(text: str, items: tuple[tuple[int, str], ...], error_rate: float, min_chars: int = 0) -> Iterator[tuple[int, int, int]]:
+    """Item id, least distance and end for each item in a normalised text.
+
+    Items shorter than ``min_chars`` are found only without edits and as whole words.
+    """
+    automaton, best, tried = _automaton(items, error_rate, min_chars), {}, set()
     if not len(automaton):
         return
     for last, (size, places) in automaton.iter(text):
@@ -76,6 +84,10 @@ def matches(text: str, items: tuple[tuple[int, str], ...], error_rate: float) ->
             if best.get(number, (1,))[0] == 0 or (number, begin) in tried:
                 continue
             item = items[number][1]
+            if len(item) < min_chars:
+                if not _cuts_word(text, begin) and not _cuts_word(text, last + 1):
+                    best[number] = (0, last + 1)
+                continue
             low = max(0, begin - budget)
             distance, end = edit_distance(item, text[low : begin + len(item) + 2 * budget + 1])
             tried.add((number, begin))  # further pieces of the same place begin here too
@@ -92,8 +104,9 @@ def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, mi
     found where some part of the document differs from it by at most
     ``error_rate`` of its characters (``edits``: inserted, deleted or replaced
     ones, the least over all places; ``end``: where the first such part ends).
-    Items shorter than ``min_chars`` say too little and are left out, and so are
-    nulls. ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
+    Items shorter than ``min_chars`` are found only without edits and as whole
+    words: a few edits would turn them into something else. Null and blank items
+    are left out. ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``; other columns are ignored. A document without items has no row.
 
     Items go to the tasks in blocks of about 16 MB, one pass over the documents
@@ -102,14 +115,14 @@ def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, mi
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     types = {"doc_id": pa.int64(), "item_id": pa.int64(), "edits": pa.int32(), "end": pa.int32()}
     found = None
-    for shared in _blocks(items, min_chars):
+    for shared in _blocks(items):
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 out = [
                     (doc_id, *m)
                     for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-                    for m in matches(normalised(text or ""), shared.value, error_rate)
+                    for m in matches(normalised(text or ""), shared.value, error_rate, min_chars)
                 ]
                 columns = list(zip(*out, strict=True)) or [()] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], list(types))
@@ -122,24 +135,24 @@ def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, mi
 def without_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_chars: int = 40) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`contaminated` finds no item."""
     at = docs.columns.index("text")
-    for shared in _blocks(items, min_chars):
+    for shared in _blocks(items):
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = (normalised(t or "") for t in batch.column(at).to_pylist())
-                yield batch.filter(pa.array([not any(matches(t, shared.value, error_rate)) for t in texts], pa.bool_()))
+                yield batch.filter(pa.array([not any(matches(t, shared.value, error_rate, min_chars)) for t in texts], pa.bool_()))
 
         docs = docs.mapInArrow(clean, docs.schema)
     return docs
 
 
-def _blocks(items: DataFrame, min_chars: int) -> Iterator[Broadcast]:
+def _blocks(items: DataFrame) -> Iterator[Broadcast]:
     """Normalised items, in blocks of a size that every task can hold."""
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    items = items.filter(F.length("text") >= min_chars)
+    items = items.filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = math.ceil(size / BLOCK_BYTES) or 1
     for i in range(n):
         block = items.filter(F.pmod(F.xxhash64("text"), F.lit(n)) == i).collect()
         texts = {(r.item_id, normalised(r.text)) for r in block}
-        yield items.sparkSession.sparkContext.broadcast(tuple(sorted((r for r in texts if len(r[1]) >= min_chars), key=str)))
+        yield items.sparkSession.sparkContext.broadcast(tuple(sorted((r for r in texts if r[1]), key=str)))

@@ -232,11 +232,24 @@ def test_edited_test_items_are_found(spark, nothing):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "la"), (None, item + " sol")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.edits for r in decontamination.contaminated(docs, items).collect()}
+    assert {d: e for (d, i), e in found.items() if i == 3} == dict.fromkeys((0, 1, 2, 5), 0)  # the short item, as a word
+    found = {k: e for k, e in found.items() if k[1] != 3}
     assert found[0, 1] == 0 and found[1, 1] == distance(item, "".join(edited)) and {d for d, _ in found} == {0, 1}
-    assert decontamination.without_items(docs, items).count() == 4
+    assert decontamination.without_items(docs, items.filter("text != 'la'")).count() == 4
+    assert decontamination.without_items(docs, items).count() == 2
     assert decontamination.contaminated(docs, items.limit(0)).count() == decontamination.contaminated(nothing, items).count() == 0
 
 
+def test_short_test_items_are_found_as_whole_words():
+    # Made-up questions.
+    items = ((1, "what is 2 + 2?"), (2, "name a sol"))
+    for text, want in (
+        ("la what is 2 + 2? 4", [(1, 0, 17)]), ("(name a sol)", [(2, 0, 11)]), ("name a solo, name a sol", [(2, 0, 23)]),
+        ("rename a sol", []), ("name a solo", []), ("what is 2 + 3?", []),
+    ):
+        assert list(decontamination.matches(text, items, 0.1, min_chars=40)) == want
+
+
 URL_SQL = """
 WITH parts AS (SELECT page_id, regexp_extract(coalesce(url, ''), '(?s)^.*?://([^/?#]*)([^?#]*)', ['host', 'path']) AS p FROM pages),
 places AS (SELECT page_id, translate(p.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, p.path AS path FROM parts),
