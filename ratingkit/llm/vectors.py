@@ -112,7 +112,6 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 def _compared(distinct: DataFrame, projections: dict[int, np.ndarray], min_cosine: float, max_bits: int) -> DataFrame:
     """(``node``, ``other``, ``links``): vectors linked in a tile, how often, and one that leads to the rest of them."""
-    random = np.random.default_rng(1)
     spare = {n: p for n, p in projections.items()}
 
     entry = ["cell", "node", *CODES, "home"]
@@ -124,8 +123,8 @@ def _compared(distinct: DataFrame, projections: dict[int, np.ndarray], min_cosin
             lengths = batch["embedding"].value_lengths().to_numpy()
             for length in np.unique(lengths):
                 own = batch.filter(pa.array(lengths == length))
-                if length not in spare:
-                    spare[length] = random.standard_normal((length, len(CODES) * TABLES * TABLE_BITS))
+                if length not in spare:  # every task draws the same for a length
+                    spare[length] = np.random.default_rng(int(length)).standard_normal((length, len(CODES) * TABLES * TABLE_BITS))
                 bits = _unit(_matrix(own["embedding"])) @ spare[length] >= 0
                 codes = np.packbits(bits, axis=1, bitorder="little").view("<u8")
                 nodes = own["node"].to_numpy()

@@ -325,6 +325,14 @@ def test_vector_links_just_above_the_least_cosine(spark):
     assert found >= 0.97 * len(made), found
 
 
+def test_vectors_of_lengths_without_a_learned_rotation_link(spark):
+    rng = np.random.default_rng(5)
+    base = [rng.standard_normal(n) for n in range(40, 60)]
+    table = [(i, 1, (v + 0.05 * rng.standard_normal(len(v))).tolist()) for i, v in enumerate([*base, *base])]
+    distinct = spark.createDataFrame(table, "node long, copies long, embedding array<double>").repartition(8)
+    assert vectors._compared(distinct, {}, 0.9, 16).select("node").distinct().count() == len(table)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
