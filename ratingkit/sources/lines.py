@@ -50,7 +50,7 @@ def _integer_field(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), text.try_cast("bigint"))
 
 
-def with_parsed_rating(df: DataFrame, value: str = "value") -> DataFrame:
+def with_parsed_rating(df: DataFrame, value: str = "value", signed: bool = False) -> DataFrame:
     """Add ``user_id``, ``item_id``, ``rating``, ``ts`` and ``reason`` parsed from ``value``.
 
     The fields are null unless the line is accepted; ``reason`` is null when
@@ -58,12 +58,13 @@ def with_parsed_rating(df: DataFrame, value: str = "value") -> DataFrame:
     cleaned text has exactly four '::' fields: a signed integer user, an
     unsigned integer item, a '.'-decimal rating on the half-star scale and an
     unsigned integer of epoch seconds, each fitting 64 bits; blanks around
-    fields are allowed.
+    fields are allowed. With ``signed`` the item and the time may have a sign too.
 
     Each step is its own projection, so every intermediate (cleaned text,
     split parts, trimmed fields) is computed once per line.
     """
     keep = df.columns
+    item_or_time = _SIGNED_INT if signed else _UNSIGNED_INT
     step = df.withColumn("_clean", clean_line(F.col(value)))
     step = step.withColumn("_parts", F.split("_clean", FIELD_SEPARATOR, -1))
     step = step.select(
@@ -77,9 +78,9 @@ def with_parsed_rating(df: DataFrame, value: str = "value") -> DataFrame:
         "_empty",
         "_n",
         _integer_field(F.col("_f0"), _SIGNED_INT).alias("_user"),
-        _integer_field(F.col("_f1"), _UNSIGNED_INT).alias("_item"),
+        _integer_field(F.col("_f1"), item_or_time).alias("_item"),
         F.when(F.col("_f2").rlike(_DECIMAL), F.col("_f2").try_cast("double")).alias("_rating"),
-        _integer_field(F.col("_f3"), _UNSIGNED_INT).alias("_ts"),
+        _integer_field(F.col("_f3"), item_or_time).alias("_ts"),
     )
     reason = (
         F.when(F.col("_empty"), F.lit("empty"))
@@ -156,10 +157,10 @@ def parse_title_lines(lines: DataFrame) -> DataFrame:
 def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless ``user::item::rating::epoch_seconds`` files.
 
-    Lines are judged like delivered ones (see ``with_parsed_rating``), and those
-    that it rejects are left out.
+    Lines are judged like delivered ones (see ``with_parsed_rating``), but any
+    64-bit item and time is read, also those before 1970. Rejected lines are left out.
     """
-    lines = with_parsed_rating(spark.read.text(path))
+    lines = with_parsed_rating(spark.read.text(path), signed=True)
     return lines.filter("reason is null").select(*RATINGS_SCHEMA.names)
 
 

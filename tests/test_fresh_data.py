@@ -15,19 +15,19 @@ from tests.conftest import data_dir
 
 def test_jobs_see_a_later_delivery(spark, tmp_path):
     root = str(tmp_path / "tables")
-    shutil.copytree(data_dir("sf0.001"), root)
+    shutil.copytree(data_dir("sf0.001"), root, copy_function=shutil.copyfile)
     lines = spark.read.parquet(f"{data_dir('sf0.001')}/rating_lines.parquet")
     before, train = data.ingest_rating_lines(spark, root).count(), splits.train_rows(spark, root).count()
     later = lines.withColumns({"source": F.concat(F.lit("later-"), "source"), "line_id": F.col("line_id") + 10_000_000})
     spark.read.parquet(f"{root}/rating_lines.parquet").unionByName(later).coalesce(1).write.parquet(f"{tmp_path}/new")
     new = next((tmp_path / "new").glob("part-*.parquet"))
-    shutil.copy(new, f"{root}/rating_lines.parquet")
+    shutil.copyfile(new, f"{root}/rating_lines.parquet")
     assert data.ingest_rating_lines(spark, root).count() == 2 * before
 
     ratings = spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet")
     more = ratings.withColumn("user_id", F.col("user_id") + 10_000_000)
     ratings.unionByName(more).coalesce(1).write.parquet(f"{tmp_path}/ratings")
-    shutil.copy(next((tmp_path / "ratings").glob("part-*.parquet")), f"{root}/ratings.parquet")
+    shutil.copyfile(next((tmp_path / "ratings").glob("part-*.parquet")), f"{root}/ratings.parquet")
     assert splits.train_rows(spark, root).count() > 1.9 * train
     assert models.global_mean(spark, root).first()["n"] == splits.train_rows(spark, root).count()
 
@@ -59,8 +59,8 @@ def test_item_ids_must_be_whole(spark, text):
 
 
 def test_rating_files_leave_out_malformed_lines(spark, tmp_path):
-    (tmp_path / "r.dat").write_text("7::10::4.5::86400\nabc::10::4.5::86400\n7::10::4.5::86400::1\n")
-    assert [tuple(r) for r in read_rating_text(spark, str(tmp_path)).collect()] == [(7, 10, 4.5, 86400)]
+    (tmp_path / "r.dat").write_text("7::10::4.5::86400\nabc::10::4.5::86400\n7::10::4.5::86400::1\n7::11::4.5::-1\n")
+    assert sorted(tuple(r) for r in read_rating_text(spark, str(tmp_path)).collect()) == [(7, 10, 4.5, 86400), (7, 11, 4.5, -1)]
 
 
 def test_genre_intervals_keep_popular_genres_only(spark):
