@@ -163,7 +163,8 @@ def _sent(table: pa.Table, n: int) -> pa.Table:
 
 def _encoded(sent: pa.Table, ranks: bytes, kind: type) -> pa.Table:
     """Encode each distinct pre-token of a bucket once; every group gets the ids of those it sent, in its order."""
-    encode, known, rows = tokenizer(ranks).encode_ordinary, {}, []
+    # Whole pre-tokens: searching them for the split pattern again fails on very long ones.
+    encode, known, rows = tokenizer(ranks)._encode_single_piece, {}, []
     for joined, sizes in zip(sent["words"].to_pylist(), sent["sizes"], strict=True):
         ends = np.cumsum(sizes.values.to_numpy()).tolist()
         ids = []

@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingkit.llm import bpe, decontamination, licenses, pii, sharding, simhash, substrings, toxicity, urls, vectors
+from ratingkit.llm import bpe, decontamination, languages, licenses, pii, sharding, simhash, substrings, toxicity, urls, vectors
 from ratingkit.sources.tables import read_table
 
 SHARDS = 24
@@ -77,3 +77,10 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """How many vectors link with each, and the smallest id of its group."""
     return vectors.near_duplicate_vectors(read_table(spark, root, "embeddings"), min_cosine=0.9)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's main language; a quarter of the ids is held out from learning, to measure accuracy on."""
+    docs, held_out = read_table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = languages.detect(docs, languages.fit(docs, use=~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "languages")

@@ -291,6 +291,15 @@ def test_tokens_are_those_of_the_tokenizer(docs, rows, nothing):
     assert bpe.encode_and_decode(nothing).count() == 0
 
 
+def test_texts_of_one_endless_pretoken_are_encoded(spark):
+    texts = [" " * 2_000_000, "a" * 2_000_000, "la " + " " * 2_000_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stage = dict(corpus_pipeline.STAGES)["encoding"]
+    assert stage(spark, docs, "").filter("n_tokens = size(ids) and n_tokens > 0").count() == 3
+    decoded = {r.doc_id: r.decoded_sha256 for r in bpe.encode_and_decode(docs, with_ids=False).collect()}
+    assert decoded == {i: sha(t.encode()) for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize(("noise", "tile_rows"), [(0.1, 2048), (0.4, 2048), (0.1, 50)])
 def test_vector_links(spark, monkeypatch, noise, tile_rows):
     monkeypatch.setattr(vectors, "TILE_ROWS", tile_rows)
