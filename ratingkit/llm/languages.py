@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.llm.groups import utf8
@@ -142,19 +142,18 @@ def _has_letter(text: bytes) -> bool:
 
 
 def fit(docs: DataFrame, use: Column | None = None, sample_rows: int = 1000) -> Model:
-    """Learn the languages named in ``lang`` from at most ``sample_rows`` documents each.
+    """Learn the languages named in ``lang`` from about ``sample_rows`` documents each.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; ``use`` restricts the rows that may be learned
-    from. The sample takes the ids with the smallest hashes. Rows with nulls are left out. Letters are
+    from. A hash of the id decides which are in the sample. Rows with nulls are left out. Letters are
     counted where the texts are; only the counts are gathered.
     """
     rows = docs.filter(F.lit(True) if use is None else use)
     rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     rows = rows.dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= sample_rows)
-    # The sample's size is fixed for each language, so its ids may go to every task.
-    sample = rows.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"))  # one row per language
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    sample = rows.join(F.broadcast(sizes), "lang").filter(place * F.col("_size") < sample_rows)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
