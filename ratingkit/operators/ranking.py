@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingkit.functions.columns import holdout_order_hash
+from ratingkit.workspace import materialize
 
 # Sub-groups used to split a large group before ranking it.
 _TOP_K_SALT_BUCKETS = 64
@@ -25,6 +26,30 @@ def sample_keys(df: DataFrame, key: str, n: int = 100, seed: str = "sample") ->
     return keys.orderBy(holdout_order_hash(seed, key), F.col(key)).limit(n)
 
 
+def near(score: str | Column, step: float = 1e-9) -> Column:
+    """The score as a whole number of steps, by which scores that differ only by rounding errors are equal.
+
+    The offset keeps simple fractions away from the edge between two numbers.
+    """
+    score = F.col(score) if isinstance(score, str) else score
+    return F.floor(score / F.lit(step) + F.lit(0.37))
+
+
+def numbered(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``rows`` with ``rank``, counting from 1 in ``order``, which must be total.
+
+    Rows are sorted over all tasks and written; each part is then numbered on
+    its own, after the number of rows in the parts before it.
+    """
+    parts = materialize(rows.orderBy(*order).withColumn("_part", F.spark_partition_id()), name)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parts.groupBy("_part").count()  # one row per part
+    sizes = sizes.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    ranked = parts.withColumn("_own", own).join(F.broadcast(sizes), "_part")
+    return ranked.withColumn("rank", F.col("_own") + F.col("_before")).drop("_part", "_own", "_before")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered 1..k in ``rank_col``.
 

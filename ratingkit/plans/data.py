@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratingkit.functions.columns import is_valid_rating, rating_id, utc_day
 from ratingkit.sources.lines import parse_rating_lines, parse_title_lines
 from ratingkit.sources.tables import read_table
-from ratingkit.workspace import cached_table, input_key, materialize
+from ratingkit.workspace import cached_table, input_key
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 VIEW_COLUMNS = ["rating_id", *RATING_COLUMNS, "day"]
@@ -55,7 +55,7 @@ def rating_view(spark: SparkSession, root: str) -> DataFrame:
         rating_quarantine(spark, root)
         return build_rating_view(read_table(spark, root, "ratings"))
 
-    return cached_table(spark, ("rating_view", input_key(root)), build, "rating_view")
+    return cached_table(spark, ("rating_view", input_key(root, ("ratings",))), build, "rating_view")
 
 
 def rating_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +63,7 @@ def rating_quarantine(spark: SparkSession, root: str) -> DataFrame:
     ratings = read_table(spark, root, "ratings")
     return cached_table(
         spark,
-        ("rating_quarantine", input_key(root)),
+        ("rating_quarantine", input_key(root, ("ratings",))),
         lambda: ratings.withColumn("reason", rating_rejection_reason()).where(F.col("reason").isNotNull()),
         "rating_quarantine",
     )
@@ -210,14 +210,14 @@ def ingest_rating_lines(spark: SparkSession, root: str) -> DataFrame:
         rating_line_quarantine(spark, root)
         return ingest_rating_lines_frame(read_table(spark, root, "rating_lines"))
 
-    return cached_table(spark, ("ingest_rating_lines", input_key(root)), build, "ingested_rating_lines")
+    return cached_table(spark, ("ingest_rating_lines", input_key(root, ("rating_lines",))), build, "ingested_rating_lines")
 
 
 def rating_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected rating lines with line_id, source, line_no, value and reason."""
     return cached_table(
         spark,
-        ("rating_line_quarantine", input_key(root)),
+        ("rating_line_quarantine", input_key(root, ("rating_lines",))),
         lambda: parsed_rating_lines(spark, root)
         .where(F.col("reason").isNotNull())
         .select("line_id", "source", "line_no", "value", "reason"),
@@ -237,7 +237,7 @@ def title_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     parsed = parse_title_lines(read_table(spark, root, "title_lines"))
     return cached_table(
         spark,
-        ("title_line_quarantine", input_key(root)),
+        ("title_line_quarantine", input_key(root, ("title_lines",))),
         lambda: parsed.where(F.col("item_id").isNull()).select("line_id", "value"),
         "title_line_quarantine",
     )
@@ -287,9 +287,14 @@ def append_rating_log(view: DataFrame, ingested: DataFrame) -> DataFrame:
 
 
 def rating_log_append(spark: SparkSession, root: str) -> DataFrame:
-    """The bulk log with newly delivered ratings appended, written as a table."""
-    return materialize(
-        append_rating_log(rating_view(spark, root), ingest_rating_lines(spark, root)),
+    """The bulk log with newly delivered ratings appended, written as a table.
+
+    A second run with the same inputs finds that table and adds nothing.
+    """
+    return cached_table(
+        spark,
+        ("rating_log", input_key(root, ("ratings", "rating_lines"))),
+        lambda: append_rating_log(rating_view(spark, root), ingest_rating_lines(spark, root)),
         "rating_log",
     )
 
@@ -322,9 +327,14 @@ def merge_latest_ratings(view: DataFrame, ingested: DataFrame) -> DataFrame:
 
 
 def latest_rating_per_pair(spark: SparkSession, root: str) -> DataFrame:
-    """Bulk log and delivered corrections merged by (user_id, item_id), written as a table."""
-    return materialize(
-        merge_latest_ratings(rating_view(spark, root), ingest_rating_lines(spark, root)),
+    """Bulk log and delivered corrections merged by (user_id, item_id), written as a table.
+
+    The table is merged again only when ratings or lines have changed.
+    """
+    return cached_table(
+        spark,
+        ("current_ratings", input_key(root, ("ratings", "rating_lines"))),
+        lambda: merge_latest_ratings(rating_view(spark, root), ingest_rating_lines(spark, root)),
         "current_ratings",
     )
 

@@ -95,17 +95,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def input_key(root: str) -> tuple:
-    """A key for what an input folder holds now: its path and the state of each table in it.
+RATING_TABLES = ("ratings", "titles", "rating_lines", "title_lines")
+
+
+def input_key(root: str, tables: tuple[str, ...] = RATING_TABLES) -> tuple:
+    """A key for what the named tables of an input folder hold now.
 
     A file that is added, removed, grown or replaced changes the key, so tables
-    kept under the old one are built again from the new data.
+    kept under the old one are built again from the new data. Other tables of the folder don't count.
     """
     spark = SparkSession.active()
     path = spark._jvm.org.apache.hadoop.fs.Path(root)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    tables = []
-    for entry in files.listStatus(path):
-        held = files.getContentSummary(entry.getPath())
-        tables.append((entry.getPath().getName(), entry.getModificationTime(), held.getLength(), held.getFileCount()))
-    return (str(files.makeQualified(path)), *sorted(tables))
+    states = []
+    for name in tables:
+        table = spark._jvm.org.apache.hadoop.fs.Path(path, f"{name}.parquet")
+        if files.exists(table):
+            held = files.getContentSummary(table)
+            changed = files.getFileStatus(table).getModificationTime()
+            states.append((name, changed, held.getLength(), held.getFileCount()))
+    return (str(files.makeQualified(path)), *states)
