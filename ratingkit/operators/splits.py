@@ -44,8 +44,8 @@ def quantile_edges(
     """Quartiles of ``target`` (linear interpolation) and the distinct interior edges.
 
     Exact ``percentile`` keeps one counter per distinct value, which is cheap
-    for ratings on a half-star scale. For a continuous target pass
-    ``approx_accuracy``: ``percentile_approx`` then bounds the rank error of
+    for ratings on a half-star scale. For a continuous target use
+    :func:`exact_edges`, or pass ``approx_accuracy``: ``percentile_approx`` then bounds the rank error of
     each edge by ``n / approx_accuracy``.
     """
     qs = F.array(*[F.lit(q) for q in QUARTILES])
@@ -62,6 +62,43 @@ def quantile_edges(
     return BandEdges(values, interior, int(row["n"]))
 
 
+def exact_edges(df: DataFrame, target: str, bins: int = 4096) -> BandEdges:
+    """Exact quartiles of a target with any number of distinct values.
+
+    No task sorts or keeps the values. Each quartile lies at one or two ranks; every pass
+    counts the values in ``bins`` equal steps of the range that still holds such a rank
+    and goes on with the least and greatest value of the step it falls in. Passes are few, as
+    each narrows all ranges about ``bins``-fold. Values are compared as doubles; nulls don't count.
+    """
+    x = F.col(target).cast("double")
+    least, greatest, n = df.agg(F.min(x), F.max(x), F.count(x)).first()
+    if not n:
+        return BandEdges((), (), 0)
+    places = [q * (n - 1) for q in QUARTILES]
+    # For each wanted rank: the range that holds it and the number of values below that.
+    held = {rank: (least, greatest, 0) for p in places for rank in (math.floor(p), math.ceil(p))}
+    while ranges := sorted({(low, high) for low, high, _ in held.values() if low < high}):
+        step = F.lit(None)
+        for i, (low, high) in enumerate(ranges):
+            inside = F.least(F.floor((x / 2 - low / 2) / (high / 2 - low / 2) * bins), F.lit(bins - 1))
+            step = F.when(x.between(low, high), F.struct(F.lit(i).alias("range"), inside.alias("step"))).otherwise(step)
+        counts = df.select(x.alias("x"), step.alias("at")).where("at is not null").groupBy("at")
+        found = sorted((r["at"], r["low"], r["high"], r["n"]) for r in counts.agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("x").alias("n")).collect())
+        for rank, (low, high, below) in held.items():
+            if low < high:
+                for at, first, last, size in found:
+                    if ranges[at["range"]] == (low, high):
+                        if rank < below + size:
+                            held[rank] = first, last, below
+                            break
+                        below += size
+    values = []
+    for place in places:
+        a, b = held[math.floor(place)][0], held[math.ceil(place)][0]
+        values.append(a + (b - a) * (place - math.floor(place)))
+    return BandEdges(tuple(values), tuple(sorted(set(values))[1:-1]), n)
+
+
 def band_of(target: str | Column, interior: tuple[float, ...]) -> Column:
     """Band number: how many interior edges lie strictly below the value."""
     t = F.col(target) if isinstance(target, str) else target

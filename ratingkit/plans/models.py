@@ -8,9 +8,13 @@ UTC day and gated genre string) with the genre gate and the penalty tuned.
 
 from __future__ import annotations
 
+import math
+import statistics
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingkit.functions.columns import holdout_order_hash
 from ratingkit.operators.effects import (
     DAY,
     FOUR_EFFECTS,
@@ -29,7 +33,9 @@ from ratingkit.operators.effects import (
     score_grid,
     shared_fit,
 )
+from ratingkit.operators.sweeps import Layout, pack, penalty_errors
 from ratingkit.plans.splits import (
+    TEST,
     THREE_WAY_SPLIT_CTE,
     dev_rows,
     test_rows,
@@ -289,15 +295,31 @@ def _sweep(spark, root, name: str, build) -> DataFrame:
     return cached_table(spark, (name, input_key(root)), build, name)
 
 
+_layouts: dict[tuple, Layout] = {}
+
+
+def _packed_dev(spark: SparkSession, root: str) -> Layout:
+    """Train and test ratings packed by user, test held out; laid out once for all sweeps of the application."""
+    key = (spark.sparkContext.applicationId, input_key(root))
+    if key not in _layouts:
+        fold = F.when(F.col("split") == TEST, 0).otherwise(-1)
+        _layouts[key] = pack(dev_rows(spark, root).withColumn("fold", fold))
+    return _layouts[key]
+
+
+def _penalty_sweep(spark: SparkSession, root: str, n_effects: int, max_se: float | None) -> DataFrame:
+    """Test error at each grid penalty; null if any row can't be scored."""
+    squares, n, n_unscored = penalty_errors(_packed_dev(spark, root), LAMBDA_GRID, max_se, n_effects)[0]
+    errors = [math.sqrt(s / n) if n and not n_unscored else None for s in squares]
+    rows = [(lam, max_se, e, n_unscored) for lam, e in zip(LAMBDA_GRID, errors, strict=True)]
+    return _mark_best(spark.createDataFrame(rows, "lam double, max_se double, rmse double, n_unscored bigint"), "lam")
+
+
 def tune_lambda_item_user(spark: SparkSession, root: str) -> DataFrame:
     """Test RMSE of the shrunk item + user model at each grid penalty."""
 
     def build() -> DataFrame:
-        fit = fitted(spark, root, ITEM_USER, LAMBDA_GRID)
-        configs = [ScoreConfig(k, None) for k in range(len(LAMBDA_GRID))]
-        grid = score_grid(fit, test_rows(spark, root), configs)
-        params = [(lam, None) for lam in LAMBDA_GRID]
-        return _mark_best(_grid_frame(spark, grid, params), "lam").select("lam", "rmse", "n_unscored", "is_best")
+        return _penalty_sweep(spark, root, 2, None).select("lam", "rmse", "n_unscored", "is_best")
 
     return _sweep(spark, root, "tune_lambda_item_user", build)
 
@@ -331,14 +353,8 @@ def tune_lambda_full(spark: SparkSession, root: str) -> DataFrame:
     """Test RMSE of the shrunk four-effect model at each penalty, cutoff fixed at the tuned one."""
 
     def build() -> DataFrame:
-        max_se = best_se_cutoff(spark, root)
-        fit = fitted(spark, root, FOUR_EFFECTS, LAMBDA_GRID)
-        configs = [ScoreConfig(k, max_se) for k in range(len(LAMBDA_GRID))]
-        grid = score_grid(fit, test_rows(spark, root), configs)
-        params = [(lam, max_se) for lam in LAMBDA_GRID]
-        return _mark_best(_grid_frame(spark, grid, params), "lam").select(
-            "lam", "max_se", "rmse", "n_unscored", "is_best"
-        )
+        sweep = _penalty_sweep(spark, root, 4, best_se_cutoff(spark, root))
+        return sweep.select("lam", "max_se", "rmse", "n_unscored", "is_best")
 
     return _sweep(spark, root, "tune_lambda_full", build)
 
@@ -347,6 +363,33 @@ def best_lambda_full(spark: SparkSession, root: str) -> float:
     return _best(tune_lambda_full(spark, root), "lam", DEFAULT_LAM)
 
 
+FOLDS = 5
+
+
+def cross_validate_penalty(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the four-effect model at each grid penalty over five folds of train and test, and its spread.
+
+    ``rmse`` is taken over the rows of all folds, ``fold_sd`` is the standard deviation of the folds' own errors. Rows whose
+    item or user only occurs in their own fold are left out and counted in ``n_unscored``.
+    """
+
+    def build() -> DataFrame:
+        fold = F.conv(F.substring(holdout_order_hash("fold", "rating_id"), 1, 8), 16, 10).cast("bigint") % FOLDS
+        layout = pack(dev_rows(spark, root).withColumn("fold", fold), range(FOLDS))
+        folds = penalty_errors(layout, LAMBDA_GRID, DEFAULT_MAX_SE).values()
+        n, n_unscored = sum(f[1] for f in folds), sum(f[2] for f in folds)
+        rows = []
+        for k, lam in enumerate(LAMBDA_GRID):
+            own = [math.sqrt(squares[k] / size) for squares, size, _ in folds if size]
+            error = math.sqrt(sum(squares[k] for squares, _, _ in folds) / n) if n else None
+            rows.append((lam, error, statistics.stdev(own) if len(own) > 1 else None, n_unscored))
+        best = next((r[0] for r in rows if n and r[1] <= min(r[1] for r in rows) + 1e-9), None)
+        schema = "lam double, rmse double, fold_sd double, n_unscored bigint, is_best boolean"
+        return spark.createDataFrame([(*r, r[0] == best) for r in rows], schema)
+
+    return _sweep(spark, root, "cross_validate_penalty", build)
+
+
 _EFFECT_LABELS = {"item_id": "item", "user_id": "user", "day": "day", "genres": "genre"}
 
 

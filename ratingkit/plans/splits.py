@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit.operators.splits import (
+    exact_edges,
     quantile_edges,
     repair_holdout,
     stratified_holdout,
@@ -151,6 +152,13 @@ def stratified_split_approx(
     return result
 
 
+def stratified_split_by_time(spark: SparkSession, root: str, p: float = 0.1, salt: str = "time") -> DataFrame:
+    """Holdout that covers the whole history evenly: the bands are exact quarters of the rating times."""
+    view = rating_view(spark, root)  # titles add no rows
+    edges = exact_edges(view, "ts")
+    return stratified_holdout(view, p, salt, target="ts", edges=edges).select("rating_id", "ts", "band", "held_out")
+
+
 _last_edges: dict[tuple, str] = {}
 
 
@@ -223,7 +231,7 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
 # the jobs above with it. ``_holdout_sql`` spells out H(X, p, salt).
 
 
-def _holdout_sql(source: str, p: str, salt: str, held: str, band: str) -> str:
+def _holdout_sql(source: str, p: str, salt: str, held: str, band: str, target: str = "rating") -> str:
     return f"""
   SELECT x.*, {band}, rn <= ceil({p} * band_n) AS {held}
   FROM (
@@ -232,12 +240,12 @@ def _holdout_sql(source: str, p: str, salt: str, held: str, band: str) -> str:
            count(*) OVER (PARTITION BY {band}) AS band_n
     FROM (
       SELECT x.*,
-             CAST(coalesce(rating > e[1], false) AS INTEGER)
-           + CAST(coalesce(rating > e[2], false) AS INTEGER)
-           + CAST(coalesce(rating > e[3], false) AS INTEGER) AS {band}
+             CAST(coalesce({target} > e[1], false) AS INTEGER)
+           + CAST(coalesce({target} > e[2], false) AS INTEGER)
+           + CAST(coalesce({target} > e[3], false) AS INTEGER) AS {band}
       FROM {source} x,
            (SELECT list_slice(s, 2, len(s) - 1) AS e
-            FROM (SELECT list_sort(list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1]))) AS s
+            FROM (SELECT list_sort(list_distinct(quantile_cont({target}, [0, 0.25, 0.5, 0.75, 1]))) AS s
                   FROM {source}))
     ) x
   ) x"""
@@ -276,6 +284,12 @@ o AS ({_holdout_sql("e", "0.1", "outer", "held_out", "band")})
 SELECT rating_id, rating, band, held_out FROM o
 """
 
+STRATIFIED_SPLIT_BY_TIME_SQL = f"""
+WITH e AS ({ENRICHED_RATINGS_SQL}),
+o AS ({_holdout_sql("e", "0.1", "time", "held_out", "band", "ts")})
+SELECT rating_id, ts, band, held_out FROM o
+"""
+
 COLD_START_REPAIR_SQL = f"""
 WITH e AS ({ENRICHED_RATINGS_SQL}),
 o AS ({_holdout_sql("e", "0.1", "outer", "held_out", "band")}),

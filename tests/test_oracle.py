@@ -24,6 +24,7 @@ CASES = [
     (data.latest_rating_per_pair, data.LATEST_RATING_PER_PAIR_SQL),
     (splits.three_way_split, splits.THREE_WAY_SPLIT_SQL),
     (splits.stratified_split, splits.STRATIFIED_SPLIT_SQL),
+    (splits.stratified_split_by_time, splits.STRATIFIED_SPLIT_BY_TIME_SQL),
     (splits.cold_start_repair, splits.COLD_START_REPAIR_SQL),
     (splits.inner_cold_start_repair, splits.INNER_COLD_START_REPAIR_SQL),
     (splits.holdout_keys_in_train, splits.HOLDOUT_KEYS_IN_TRAIN_SQL),

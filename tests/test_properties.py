@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratingkit.operators.histogram import histogram
 from ratingkit.operators.loess import loess_curve
 from ratingkit.operators.ranking import sample_keys
-from ratingkit.operators.splits import quantile_edges, stratified_holdout
+from ratingkit.operators.splits import BandEdges, exact_edges, quantile_edges, stratified_holdout
 from ratingkit.plans import data, profiling, splits
 from tests.conftest import data_dir
 
@@ -261,3 +261,13 @@ def test_approximate_split_holds_out_the_share_of_each_band(spark):
     sizes = bands.agg(F.count("*").alias("n"), F.count_if("held_out").alias("held")).collect()
     assert len(sizes) > 1
     assert all(r["held"] == -(-r["n"] // 10) for r in sizes)
+
+
+@pytest.mark.parametrize("bins", [2, 50, 4096])
+def test_exact_edges_equal_sorting(spark, bins):
+    rng = np.random.default_rng(1)
+    for values in (rng.normal(size=1001) * 1e6, np.append(rng.integers(0, 5, 500), [1e15, -1e15]), np.array([4.5]), np.array([1.0, 2.0])):
+        rows = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
+        edges = exact_edges(rows, "x", bins)
+        assert edges.quantiles == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.75, 1])) and edges.n == len(values)
+    assert exact_edges(rows.limit(0), "x") == BandEdges((), (), 0)
