@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import statistics
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from ratingkit.operators.effects import (
     score_grid,
     shared_fit,
 )
+from ratingkit.operators.joint import fit_jointly, penalised_loss
 from ratingkit.operators.sweeps import Layout, pack, penalty_errors
 from ratingkit.plans.splits import (
     TEST,
@@ -63,7 +65,7 @@ METHOD_NAMES = (
 def fitted(spark: SparkSession, root: str, effects, lams, variant: str = "train") -> EffectsFit:
     """The fit of ``effects`` at ``lams``, shared with every job of the application.
 
-    The 41-penalty sweeps hold every single-penalty fit of the same effects,
+    A fit at many penalties holds every single-penalty fit of the same effects,
     and a longer effect list starts from a shorter one's tables, so each
     effect table is fitted once per set of penalties and training rows.
     """
@@ -460,6 +462,110 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return _sweep(spark, root, "model_leaderboard", build)
 
 
+def error_bars(rows: DataFrame, predictions: list[str], label: str = "rating") -> list[tuple[float | None, ...]]:
+    """For each prediction its RMSE, that error's standard deviation, the gain over the one before and the gain's.
+
+    The deviations are those over endlessly many redraws of the rows, with the same draw for all predictions. To
+    first order an RMSE moves with the mean of the squared errors, so one pass over the rows gives them
+    without drawing any. A prediction that is null in some row has no error.
+    """
+    squares = [F.pow(F.col(label) - F.col(p), 2) for p in predictions]
+    following = [a * b for a, b in zip(squares, squares[1:], strict=False)]
+    sums = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.count(p) for p in predictions]).alias("known"),
+        *[F.array(*[F.avg(c) for c in cs]).alias(name) for name, cs in (("e2", squares), ("e4", [s * s for s in squares]), ("both", following))],
+    ).first()
+    n, out = sums["n"], []
+    for k in range(len(predictions)):
+        if not n or sums["known"][k] < n:
+            out.append((None,) * 4)
+            continue
+        mean, spread = sums["e2"][k], max(sums["e4"][k] - sums["e2"][k] ** 2, 0.0)
+        error = math.sqrt(mean)
+        row = [error, math.sqrt(spread / n) / (2 * error) if error else 0.0, None, None]
+        if k and out[-1][0] is not None:
+            before = out[-1][0]
+            spread_before = max(sums["e4"][k - 1] - before**4, 0.0)
+            scales = [1 / (2 * e) if e else 0.0 for e in (before, error)]
+            common = sums["both"][k - 1] - sums["e2"][k - 1] * mean
+            variance = scales[0] ** 2 * spread_before + scales[1] ** 2 * spread - 2 * scales[0] * scales[1] * common
+            row[2:] = before - error, math.sqrt(max(variance, 0.0) / n)
+        out.append(tuple(row))
+    return out
+
+
+def leaderboard_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Test ratings with the predictions ``step1`` to ``step5`` behind the leaderboard."""
+    shrunk = _best(tune_lambda_item_user(spark, root), "lam", DEFAULT_LAM)
+    plain, two = (fitted(spark, root, ITEM_USER, (lam,)) for lam in (0.0, shrunk))
+    four = fitted(spark, root, FOUR_EFFECTS, (best_lambda_full(spark, root),))
+    rows = test_rows(spark, root).withColumn("step1", F.lit(plain.mu))
+    steps = [(plain, 1, None), (plain, 2, None), (two, 2, None), (four, 4, best_se_cutoff(spark, root))]
+    for step, (fit, n_effects, max_se) in enumerate(steps, start=2):
+        rows = predictions(fit, rows, [ScoreConfig(0, max_se)], n_effects)
+        rows = rows.withColumnRenamed("_pred0", f"step{step}").drop("_unscored")
+    return rows
+
+
+def model_error_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The leaderboard with error bars of two standard deviations, and each model's gain over the one before."""
+
+    def build() -> DataFrame:
+        bars = error_bars(leaderboard_predictions(spark, root), [f"step{k}" for k in range(1, 6)])
+        rows = []
+        for step, (method, (error, se, gain, gain_se)) in enumerate(zip(METHOD_NAMES, bars, strict=True), start=1):
+            ends = (None, None) if error is None else (error - 2 * se, error + 2 * se)
+            rows.append((step, method, error, se, *ends, gain, gain_se))
+        schema = "step int, method string, rmse double, se double, lo double, hi double, gain double, gain_se double"
+        return spark.createDataFrame(rows, schema)
+
+    return _sweep(spark, root, "model_error_bars", build)
+
+
+# ---------------------------------------------------------------- joint fit
+
+EFFECT_KEYS = ("item", "user", "day", "genre")
+
+
+def joint_fit(spark: SparkSession, root: str, lam: float = DEFAULT_LAM) -> DataFrame:
+    """All four effects of the training ratings fitted together, written once; see :func:`fit_jointly`."""
+
+    def build() -> DataFrame:
+        start = fitted(spark, root, FOUR_EFFECTS, (lam,))
+        return fit_jointly(train_rows(spark, root), start, lam)
+
+    return _sweep(spark, root, "joint_effects", build)
+
+
+def joint_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Item, user, day and genre effects that together have the least penalised loss on the training ratings.
+
+    ``joint_effects_report`` compares them with the fit of one effect after another; it is written too.
+    """
+    joint_effects_report(spark, root)
+    return joint_fit(spark, root)
+
+
+def joint_effects_report(spark: SparkSession, root: str) -> DataFrame:
+    """Penalised loss on train and RMSE on test of the effects fitted one after another and of those fitted together."""
+
+    def build() -> DataFrame:
+        apart = fitted(spark, root, FOUR_EFFECTS, (DEFAULT_LAM,))
+        together, table = replace(apart, tables={}), joint_fit(spark, root)
+        together.effects = tuple(replace(e, gated=False) for e in apart.effects)
+        for e, kind in zip(apart.effects, EFFECT_KEYS, strict=True):
+            key = F.date_from_unix_date(F.col("id").cast("int")) if kind == "day" else F.col("genres" if kind == "genre" else "id")
+            together.tables[e.column] = table.filter(F.col("effect") == kind).select(key.alias(e.column), F.col("b").alias("b_0"), "n")
+        rows = []
+        for name, fit in (("one after another", replace(apart, effects=together.effects)), ("together", together)):
+            loss = penalised_loss(fit, train_rows(spark, root), DEFAULT_LAM)
+            rows.append((name, loss, rmse(predict(fit, test_rows(spark, root), None)).first()["rmse"]))
+        return spark.createDataFrame(rows, "fit string, loss double, test_rmse double")
+
+    return _sweep(spark, root, "joint_effects_report", build)
+
+
 # ---------------------------------------------------------------- final check
 
 
