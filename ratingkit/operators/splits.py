@@ -108,6 +108,11 @@ def band_of(target: str | Column, interior: tuple[float, ...]) -> Column:
     return band.cast("int")
 
 
+def order_bytes(salt: str, key: str) -> Column:
+    """The 16 bytes of the salted MD5 that rows are ordered by."""
+    return F.unhex(holdout_order_hash(salt, key))
+
+
 def _prefix_len(n: int) -> int:
     if n <= _TARGET_BUCKET_ROWS:
         return 1
@@ -123,23 +128,22 @@ def stratified_holdout(
     held_col: str = "held_out",
     band_col: str = "band",
     edges: BandEdges | None = None,
+    order: str | None = None,
 ) -> DataFrame:
     """Add ``band_col`` and boolean ``held_col`` to every row of ``df``.
 
     Per band exactly ``ceil(p * band size)`` rows are held out. ``p`` is taken
     as the decimal the caller wrote (0.1 is one tenth), so the quota is exact.
-    ``key`` must be unique per row.
+    ``key`` must be unique per row. ``order`` may name a column that already holds
+    :func:`order_bytes` of the salt and key, so that they aren't hashed in every pass.
+    The cuts are found at once; marking the rows then takes no join.
     """
     if edges is None:
         edges = quantile_edges(df, target)
     plen = _prefix_len(edges.n)
-    order_hash = holdout_order_hash(salt, key)
-    rows = df.withColumns(
-        {
-            band_col: band_of(target, edges.interior),
-            "_h": order_hash,
-        }
-    ).withColumn("_bucket", F.substring("_h", 1, plen))
+    hashed = F.col(order) if order else order_bytes(salt, key)
+    rows = df.withColumns({band_col: band_of(target, edges.interior), "_h": hashed})
+    rows = rows.withColumn("_bucket", F.substring(F.hex(F.substring("_h", 1, 8)), 1, plen))
 
     share = F.lit(Decimal(repr(float(p))))
     buckets = rows.groupBy(band_col, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -156,10 +160,11 @@ def stratified_holdout(
     boundary = rows.select(band_col, "_bucket", "_h", key).join(F.broadcast(cut_buckets), [band_col, "_bucket"])
     rank = F.row_number().over(Window.partitionBy(band_col).orderBy("_h", key))
     cuts = boundary.withColumn("_rank", rank).where(F.col("_rank") == F.col("_take"))
-    cuts = cuts.select(band_col, F.struct(F.col("_h").alias("h"), F.col(key).alias("k")).alias("_cut"))
-    held = F.struct(F.col("_h").alias("h"), F.col(key).alias("k")) <= F.col("_cut")
-    marked = rows.join(F.broadcast(cuts), band_col, "left").withColumn(held_col, F.coalesce(held, F.lit(False)))
-    return marked.select(*df.columns, band_col, held_col)
+    held = F.lit(False)
+    for cut in cuts.select(band_col, "_h", key).collect():  # one row per band
+        before = (F.col("_h") < F.lit(cut["_h"])) | ((F.col("_h") == F.lit(cut["_h"])) & (F.col(key) <= F.lit(cut[key])))
+        held = F.when(F.col(band_col) == cut[band_col], before).otherwise(held)
+    return rows.withColumn(held_col, held).select(*df.columns, band_col, held_col)
 
 
 def unseen_in(

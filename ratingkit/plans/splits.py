@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ratingkit.operators.splits import (
     exact_edges,
+    order_bytes,
     quantile_edges,
     repair_holdout,
     stratified_holdout,
@@ -47,29 +48,28 @@ def build_three_way_split(rows: DataFrame, config: SplitConfig = DEFAULT_SPLIT)
 
     Besides ``split`` the result keeps, for audits, each step's band and
     held-out flag before repair: ``outer_band``, ``outer_held``,
-    ``inner_band`` and ``inner_held`` (null for validation rows). Each step
-    is written before the next reads it, so no step is computed twice.
+    ``inner_band`` and ``inner_held`` (null for validation rows). Every row is
+    hashed once for both steps; what is read more than once is written before.
     """
-    outer = materialize(
-        stratified_holdout(
-            rows, config.p_validation, config.outer_salt, held_col="outer_held", band_col="outer_band"
-        ),
-        "split_outer",
-    ).withColumn("_validation", F.col("outer_held"))
+    hashes = {"_outer": order_bytes(config.outer_salt, "rating_id"), "_inner": order_bytes(config.inner_salt, "rating_id")}
+    hashed = materialize(rows.withColumns(hashes), "split_rows")
+    outer = stratified_holdout(
+        hashed, config.p_validation, config.outer_salt, held_col="outer_held", band_col="outer_band", order="_outer"
+    )
+    outer = outer.drop("_outer").withColumn("_validation", F.col("outer_held"))
     step1 = materialize(repair_holdout(outer, held_col="_validation"), "split_step1")
 
     dev = step1.where(~F.col("_validation")).drop("_validation")
-    inner = materialize(
-        stratified_holdout(dev, config.p_test, config.inner_salt, held_col="inner_held", band_col="inner_band"),
-        "split_inner",
-    ).withColumn("_test", F.col("inner_held"))
-    repaired = repair_holdout(inner, held_col="_test")
+    inner = stratified_holdout(
+        dev, config.p_test, config.inner_salt, held_col="inner_held", band_col="inner_band", order="_inner"
+    )
+    repaired = repair_holdout(inner.drop("_inner").withColumn("_test", F.col("inner_held")), held_col="_test")
     dev_rows = repaired.withColumn("split", F.when(F.col("_test"), F.lit(TEST)).otherwise(F.lit(TRAIN))).drop(
         "_test"
     )
     validation = (
         step1.where(F.col("_validation"))
-        .drop("_validation")
+        .drop("_validation", "_inner")
         .withColumns(
             {
                 "inner_band": F.lit(None).cast("int"),
