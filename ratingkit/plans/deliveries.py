@@ -86,20 +86,31 @@ def count_changes(before: DataFrame, kept: DataFrame, files: DataFrame) -> DataF
     return added.join(changed.groupBy("source").agg(F.count(F.lit(1)).alias("n_changed")), "source", "full")
 
 
+LASTING_SETTING = "spark.ratingkit.tables"
 _homes: dict[tuple[str, str], str] = {}
 
 
+def lasting_folder(spark: SparkSession, root: str) -> str:
+    """Where lasting tables are kept when no folder is given.
+
+    The session setting ``spark.ratingkit.tables`` names a folder on shared storage that later
+    applications find again. Without it the tables last as long as the application, one folder for each ``root``.
+    """
+    named = spark.conf.get(LASTING_SETTING, None)
+    home = (spark.sparkContext.applicationId, root)
+    return named or _homes.setdefault(home, new_path(spark, "lasting"))
+
+
 def apply_deliveries(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Apply every delivered file that the tables do not hold yet, and report what each file changed.
 
-    ``tables`` is the folder of the lasting tables, on shared storage; without
-    it the application keeps one for ``root`` in its checkpoint folder. The first run
+    ``tables`` is the folder of the lasting tables, on shared storage; by default
+    that of :func:`lasting_folder`. The first run
     loads the bulk log. One row per applied file, those of earlier runs included:
     ``n_lines``, ``n_rejected``, ``n_copies`` (accepted lines that repeat a
     delivered one), ``n_added`` and ``n_changed``.
     """
-    home = (spark.sparkContext.applicationId, root)
-    tables = tables or _homes.setdefault(home, new_path(spark, "lasting"))
+    tables = tables or lasting_folder(spark, root)
     for name, schema in SCHEMAS.items():
         spark.createDataFrame([], schema).write.mode("append").parquet(f"{tables}/{name}")
 
