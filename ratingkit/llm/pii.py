@@ -181,12 +181,14 @@ def pseudonyms(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     if "@" in text:
         found = [(m.start(), m.end(), "email", _symbols(m[1], key) + m[0][len(m[1]) :]) for m in EMAIL.finditer(text)]
     taken = [(a, b) for a, b, *_ in found]
-    at = 0
+    at = passed = 0
     while m := NUMBERS.search(text, at):
         start, at = m.start(), m.start() + 1
         if valid := _replacement(m, key):
             at, kind, new = valid
-            if not any(a < at and start < b for a, b in taken):
+            while passed < len(taken) and taken[passed][1] <= start:
+                passed += 1
+            if passed == len(taken) or at <= taken[passed][0]:
                 found.append((start, at, kind, new))
     parts, spans, at = [], [], 0
     for a, b, kind, new in sorted(found):
