@@ -1,4 +1,4 @@
-"""Find licence notices through the rarest word of each."""
+"""Find licence notices through an index of the rarest words of each and their places."""
 
 from __future__ import annotations
 
@@ -24,12 +24,16 @@ PHRASES = {
 
 @dataclass(frozen=True)
 class Template:
-    """A notice, in lower case without punctuation, and the words of it that must be there."""
+    """A notice, in lower case without punctuation, and the phrase of it that must be there."""
 
     label: str
     text: str
     key: str
 
+    def __post_init__(self) -> None:
+        if not self.key.split() or f" {self.key} " not in f" {self.text} ":
+            raise ValueError(f"the notice for {self.label} lacks its mandatory phrase: {self.key!r}")
+
 
 TEMPLATES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
@@ -45,24 +49,40 @@ TEMPLATES = (
     Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Template("cc0", "dedicated to the public domain under cc0 1 0", "public domain under cc0"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "distribute this software for any purpose with or without fee"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     Template("proprietary", "copyright all rights reserved", "all rights reserved"),
 )
 
 
+#: Words of its mandatory phrase that a notice is filed under.
+FILED_WORDS = 2
+
+
 class _Index:
-    """The templates as numbers of licence words, and the word of each key that is rarest in the corpus."""
+    """Templates as numbers of licence words, filed under the words of their mandatory phrases that are rarest in the corpus.
+
+    A posting is a word, a template and the word's place in its phrase.
+    """
 
-    def __init__(self, idf: dict[str, float]):
-        words = sorted({w for t in [*PHRASES, *(t.text for t in TEMPLATES)] for w in t.split()})
+    def __init__(self, templates: tuple[Template, ...], idf: dict[str, float]):
+        words = sorted({w for t in [*PHRASES, *(t.text for t in templates)] for w in t.split()})
         order = np.argsort(hash_words(words))
         self.words = [words[i] for i in order]
         self.hashes = hash_words(self.words)
         number = {w: i for i, w in enumerate(self.words)}
-        self.texts = [np.array([number[w] for w in t.text.split()]) for t in TEMPLATES]
-        self.keys = [np.array([number[w] for w in t.key.split()]) for t in TEMPLATES]
-        self.key_at = [next(i for i in range(len(t)) if (t[i : i + len(k)] == k).all()) for t, k in zip(self.texts, self.keys, strict=True)]
         self.phrases = [(np.array([number[w] for w in p.split()]), label) for p, label in PHRASES.items()]
-        self.rarest_at = [max(range(len(k)), key=lambda i: idf.get(k[i], 0.0)) for k in (t.key.split() for t in TEMPLATES)]
+        self.labels = [t.label for t in templates]
+        self.texts = [np.array([number[w] for w in t.text.split()]) for t in templates]
+        self.keys = [np.array([number[w] for w in t.key.split()]) for t in templates]
+        self.key_at = [f" {t.text} ".split(f" {t.key} ")[0].count(" ") for t in templates]
+        postings = []
+        for t, key in enumerate(self.keys):
+            rarest = sorted(range(len(key)), key=lambda i: -idf.get(self.words[key[i]], 0.0))[:FILED_WORDS]
+            postings += [(key[i], t, i) for i in rarest]
+        filed, self.posting_template, self.posting_place = np.array(sorted(postings), np.int64).reshape(-1, 3).T
+        self.first_posting = np.searchsorted(filed, np.arange(len(self.words) + 1))
+        self.n_filed = np.bincount(self.posting_template, minlength=len(templates))
 
     def numbers(self, block: Block) -> np.ndarray:
         """For each word of a block which licence word it is, or -1."""
@@ -70,27 +90,34 @@ class _Index:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, at, -1)
 
+    def candidates(self, text: np.ndarray) -> list[tuple[int, int]]:
+        """Template and start of its phrase wherever all words that it is filed under stand in their places."""
+        at = np.flatnonzero(text >= 0)
+        first, n = self.first_posting[text[at]], np.diff(self.first_posting)[text[at]]
+        at, first, n = at[n > 0], first[n > 0], n[n > 0]
+        posting = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        start = np.repeat(at, n) - self.posting_place[posting]
+        found = self.posting_template[posting[start >= 0]] * len(text) + start[start >= 0]
+        found, agreeing = np.unique(found, return_counts=True)
+        template, start = np.divmod(found, max(1, len(text)))
+        whole = agreeing == self.n_filed[template]
+        return list(zip(template[whole].tolist(), start[whole].tolist(), strict=True))
+
     def notices(self, text: np.ndarray) -> Iterator[tuple[str, int, float]]:
         """Label, place and share of agreeing words of each notice in a text of licence word numbers."""
-        present = np.zeros(len(self.words), bool)
-        present[text[text >= 0]] = True
-        for t, (template, key, rarest_at) in enumerate(zip(self.texts, self.keys, self.rarest_at, strict=True)):
-            if not present[key].all():
+        for t, at in self.candidates(text):
+            template, key = self.texts[t], self.keys[t]
+            if not np.array_equal(text[at : at + len(key)], key):
                 continue
-            starts = np.flatnonzero(text == key[rarest_at]) - rarest_at
-            starts = starts[(starts >= 0) & (starts + len(key) <= len(text))]
-            for i, w in enumerate(key):
-                starts = starts[text[starts + i] == w]
-            for at in starts.tolist():
-                begin = at - self.key_at[t]
-                low, high = max(0, begin), min(len(text), begin + len(template))
-                agreeing = int((text[low:high] == template[low - begin : high - begin]).sum())
-                yield TEMPLATES[t].label, at, agreeing / len(template)
-
-
-def licence_word_idf(docs: DataFrame) -> dict[str, float]:
+            begin = at - self.key_at[t]
+            low, high = max(0, begin), min(len(text), begin + len(template))
+            agreeing = int((text[low:high] == template[low - begin : high - begin]).sum())
+            yield self.labels[t], at, agreeing / len(template)
+
+
+def licence_word_idf(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> dict[str, float]:
     """Inverse document frequency of every licence word over all documents."""
-    index = _Index({})
+    index = _Index(templates, {})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(len(index.words), np.int64), 0
@@ -109,7 +136,7 @@ def licence_word_idf(docs: DataFrame) -> dict[str, float]:
     return {w: float(np.log((n + 1) / (k + 1))) for w, k in found.items()}
 
 
-def scan(docs: DataFrame) -> DataFrame:
+def scan(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
     """Licences named in every document.
 
     A-Z are lower-cased; words are runs of digits, a-z and non-ASCII characters.
@@ -121,19 +148,20 @@ def scan(docs: DataFrame) -> DataFrame:
     are distinct, sorted and joined by commas. A null text has no words.
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
 
-    A notice is found wherever the mandatory phrase of its template stands. Only
-    templates with all words of that phrase in the document are looked for, at
-    the places of the word that is rarest in the corpus.
+    A notice is found wherever the mandatory phrase of its template stands.
+    Templates are filed under the words of that phrase that are rarest in the corpus. A
+    document's words fetch the templates filed under them, and only those whose
+    words stand at the right distance are compared, so the work doesn't grow with ``templates``.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    idf = licence_word_idf(rows)
+    idf = licence_word_idf(rows, templates)
     schema = (
         "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string,"
         " score double, notices array<struct<label: string, word: int, share: double>>"
     )
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _Index(idf)
+        index = _Index(templates, idf)
         for batch in batches:
             out = []
             for block in blocks(utf8(batch["text"]), LETTER_OR_DIGIT, lower=True):
