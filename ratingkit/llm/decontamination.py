@@ -12,7 +12,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 16 << 20
+from ratingkit.workspace import materialize
+
+#: The automaton of a block takes about 55 times as much memory in each task.
+BLOCK_BYTES = 4 << 20
 
 
 def normalised(text: str) -> str:
@@ -50,7 +53,7 @@ def edit_distance(item: str, text: str) -> tuple[int, int]:
     return best
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _automaton(items: tuple[tuple[int, str], ...], error_rate: float, min_chars: int) -> ahocorasick.Automaton:
     """Finds the pieces; each leads to the items that have it and where."""
     found: dict[str, list[tuple[int, int, int]]] = {}
@@ -75,7 +78,11 @@ def matches(text: str, items: tuple[tuple[int, str], ...], error_rate: float, mi
 
     Items shorter than ``min_chars`` are found only without edits and as whole words.
     """
-    automaton, best, tried = _automaton(items, error_rate, min_chars), {}, set()
+    return _matches(text, items, _automaton(items, error_rate, min_chars), min_chars)
+
+
+def _matches(text: str, items: tuple[tuple[int, str], ...], automaton: ahocorasick.Automaton, min_chars: int) -> Iterator[tuple[int, int, int]]:
+    best, tried = {}, set()
     if not len(automaton):
         return
     for last, (size, places) in automaton.iter(text):
@@ -109,7 +116,7 @@ def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, mi
     are left out. ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``; other columns are ignored. A document without items has no row.
 
-    Items go to the tasks in blocks of about 16 MB, one pass over the documents
+    Items go to the tasks in blocks of about 4 MB, one pass over the documents
     for each.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -118,11 +125,12 @@ def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, mi
     for shared in _blocks(items):
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            automaton = _automaton(shared.value, error_rate, min_chars)
             for batch in batches:
                 out = [
                     (doc_id, *m)
                     for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-                    for m in matches(normalised(text or ""), shared.value, error_rate, min_chars)
+                    for m in _matches(normalised(text or ""), shared.value, automaton, min_chars)
                 ]
                 columns = list(zip(*out, strict=True)) or [()] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], list(types))
@@ -135,12 +143,15 @@ def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, mi
 def without_items(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_chars: int = 40) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`contaminated` finds no item."""
     at = docs.columns.index("text")
-    for shared in _blocks(items):
+    for i, shared in enumerate(_blocks(items)):
+        if i:  # so that no task holds the automata of two blocks
+            docs = materialize(docs, "without_items")
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            automaton = _automaton(shared.value, error_rate, min_chars)
             for batch in batches:
                 texts = (normalised(t or "") for t in batch.column(at).to_pylist())
-                yield batch.filter(pa.array([not any(matches(t, shared.value, error_rate, min_chars)) for t in texts], pa.bool_()))
+                yield batch.filter(pa.array([not any(_matches(t, shared.value, automaton, min_chars)) for t in texts], pa.bool_()))
 
         docs = docs.mapInArrow(clean, docs.schema)
     return docs

@@ -50,6 +50,25 @@ def nothing(docs):
     return docs.limit(0)
 
 
+def test_pseudonyms_of_a_text_are_those_of_its_parts():
+    # All values are made up for the test.
+    draw, key = random.Random(8), b"k" * 32
+    kinds = [
+        lambda n: f"u{n}@example.com",
+        lambda n: f"{n:09}@example.com",
+        lambda n: (d := f"4{n:014}") + str(-pii.luhn(d + "0") % 10),
+        lambda n: f"{1900 + n % 200}-{n % 12 + 1:02}-{n % 28 + 1:02}",
+        lambda n: f"212-555-{n % 10_000:04}",
+        lambda n: f"10.0.{n % 256}.{n % 199}",
+        lambda n: f"la{n}",
+    ]
+    parts = [draw.choice(kinds)(draw.randrange(10**9)) for _ in range(20_000)]
+    alone = [pii.pseudonyms(p, key) for p in parts]
+    text, spans = pii.pseudonyms(", ".join(parts), key)
+    assert text == ", ".join(t for t, _ in alone)
+    assert [k for k, *_ in spans] == [k for _, own in alone for k, *_ in own]
+
+
 def test_pseudonyms_keep_format_and_links(spark, docs, nothing):
     key = b"k" * 32
     for size in (1, 2, 37, 1000):
@@ -150,6 +169,23 @@ def test_licences_by_phrase_and_notice(spark, nothing):
     assert licenses.scan(nothing).count() == 0
 
 
+def test_licence_index_finds_what_a_plain_scan_finds(spark):
+    draw, words = random.Random(4), ["la", "le", "mi", "sol", "fa"]
+    templates = []
+    for i in range(300):
+        text = draw.choices(words, k=draw.randint(3, 12))
+        start = draw.randrange(len(text) - 2)
+        templates.append(licenses.Template(f"l{i}", " ".join(text), " ".join(text[start : start + draw.randint(1, 5)])))
+    texts = [" ".join(draw.choices([*words, "x"], k=draw.randint(0, 60))) for _ in range(40)]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tuple(templates)).collect()
+    for r in found:
+        own = texts[r.doc_id].split()
+        want = {(t.label, i) for t in templates for i in range(len(own)) if own[i : i + len(t.key.split())] == t.key.split()}
+        assert {(n.label, n.word) for n in r.notices} == want and len(r.notices) == len(want)
+    with pytest.raises(ValueError):
+        licenses.Template("l", "la le mi", "le la")
+
+
 def test_every_notice_of_a_document_is_found(spark):
     # Made-up files: several notices each, and one notice among all other licence words.
     notices = {t.label: t.text for t in licenses.TEMPLATES}
@@ -240,6 +276,15 @@ def test_edited_test_items_are_found(spark, nothing):
     assert decontamination.contaminated(docs, items.limit(0)).count() == decontamination.contaminated(nothing, items).count() == 0
 
 
+def test_items_in_several_blocks_are_found(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    texts = [" ".join(random.Random(i).choices(["la", "le", "mi", "sol", "fa", "do"], k=30)) for i in range(12)]
+    items = spark.createDataFrame(list(enumerate(texts[:8])), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"x {t} y") for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()) == [(i, i) for i in range(8)]
+    assert sorted(r.doc_id for r in decontamination.without_items(docs, items).collect()) == [8, 9, 10, 11]
+
+
 def test_short_test_items_are_found_as_whole_words():
     # Made-up questions.
     items = ((1, "what is 2 + 2?"), (2, "name a sol"))
