@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ratingkit.plans import data, models, profiling, rankings, splits
+from ratingkit.plans import data, duplicates, models, profiling, rankings, splits
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck
 
@@ -22,6 +22,8 @@ CASES = [
     (data.catalog_upsert, data.CATALOG_UPSERT_SQL),
     (data.rating_log_append, data.RATING_LOG_APPEND_SQL),
     (data.latest_rating_per_pair, data.LATEST_RATING_PER_PAIR_SQL),
+    (duplicates.merge_duplicate_items, duplicates.MERGE_DUPLICATE_ITEMS_SQL),
+    (duplicates.canonical_ratings, duplicates.CANONICAL_RATINGS_SQL),
     (splits.three_way_split, splits.THREE_WAY_SPLIT_SQL),
     (splits.stratified_split, splits.STRATIFIED_SPLIT_SQL),
     (splits.stratified_split_by_time, splits.STRATIFIED_SPLIT_BY_TIME_SQL),
