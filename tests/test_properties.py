@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratingkit import workspace
+from ratingkit.operators import splits as split_steps
 from ratingkit.operators.histogram import histogram
 from ratingkit.operators.loess import loess_curve
 from ratingkit.operators.ranking import sample_keys
@@ -40,6 +43,22 @@ def test_holdout_keys_are_seen(split):
         assert val.join(dev, key, "left_anti").count() == 0
 
 
+def test_split_writes_less_on_the_way_than_at_the_end(spark, monkeypatch):
+    on_the_way = []
+
+    def kept(df, name, *more):
+        path = workspace.write_table(df, name, *more)
+        on_the_way.append(path)
+        return spark.read.parquet(path)
+
+    for module in (splits, split_steps):
+        monkeypatch.setattr(module, "materialize", kept, raising=False)
+    view = data.rating_view(spark, data_dir(ROOT))
+    result = workspace.write_table(splits.build_three_way_split(view), "measured_split")
+    sizes = [sum(f.stat().st_size for f in Path(p.removeprefix("file:")).rglob("*.parquet")) for p in (*on_the_way, result)]
+    assert 0 < sum(sizes[:-1]) < sizes[-1]
+
+
 def test_holdout_quota_is_exact_per_band(spark):
     enriched = data.enriched_ratings(spark, data_dir(ROOT))
     held = stratified_holdout(enriched, 0.1, "outer")
