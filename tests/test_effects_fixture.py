@@ -20,6 +20,8 @@ from ratingkit.operators.effects import (
     predictions,
     score_grid,
 )
+from ratingkit import workspace
+from ratingkit.operators import effects
 from ratingkit.operators.splits import repair_holdout
 
 TRAIN = [
@@ -169,3 +171,19 @@ def test_estimator_matches_the_fit(spark):
     assert by_user == pytest.approx({1: 3.105238, 2: 3.605048, 3: 3.066905}, abs=1e-6)
     err = model.stages[0].evaluate(_frame(spark, TEST)).first()
     assert err["rmse"] == pytest.approx(0.642148, abs=1e-6)
+
+
+def test_days_and_genres_are_summed_apart(spark, monkeypatch):
+    """The sums written for both effects have a row for each day and each genre string, not for each pair."""
+    pairs = [(u, i, 3.0 + (u + i) % 3, d, f"g{i}") for u in range(6) for i in range(6) for d in range(6)]
+    rows = spark.createDataFrame(pairs, "user_id long, item_id long, rating double, day int, genres string")
+    sizes = []
+
+    def kept(df, name):
+        table = workspace.materialize(df, name)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(effects, "materialize", kept)
+    effects.fit_effects(rows, effects.FOUR_EFFECTS, (0.0, 3.0))
+    assert max(sizes) == 12
