@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingkit.operators.effects import FOUR_EFFECTS, fit_effects
+from ratingkit.operators import joint
 from ratingkit.operators.joint import fit_jointly, penalised_loss
 from ratingkit.plans import models, recommend
+from ratingkit.workspace import materialize
 
 KEYS = ("item_id", "user_id", "day", "genres")
 SCHEMA = "item_id long, user_id long, day date, genres string, rating double"
@@ -51,6 +53,14 @@ def test_joint_effects_have_the_least_loss(spark, rows):
     assert len(out) == len(places) and best <= loss(found) <= 1.0001 * best < penalised_loss(start, train, lam)
 
 
+def test_joint_fit_lays_the_ratings_out_once(spark, rows, monkeypatch):
+    written = []
+    monkeypatch.setattr(joint, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    train = spark.createDataFrame(rows, SCHEMA)
+    fit_jointly(train, fit_effects(train, FOUR_EFFECTS, (3.0,)), 3.0, tolerance=1e-9).collect()
+    assert len(written) == 1
+
+
 def test_error_bars_equal_a_bootstrap(spark):
     rng = np.random.default_rng(2)
     truth = rng.normal(size=2000)
