@@ -59,6 +59,12 @@ def test_split_writes_less_on_the_way_than_at_the_end(spark, monkeypatch):
     assert 0 < sum(sizes[:-1]) < sizes[-1]
 
 
+def test_rating_tables_hold_no_column_that_follows_from_others(spark):
+    for table in (data.rating_view(spark, data_dir(ROOT)), splits.split_table(spark, data_dir(ROOT))):
+        assert {"rating_id", "day"} <= set(table.columns)
+        assert not {"rating_id", "day"} & set(spark.read.parquet(table.inputFiles()[0]).columns)
+
+
 def test_holdout_quota_is_exact_per_band(spark):
     enriched = data.enriched_ratings(spark, data_dir(ROOT))
     held = stratified_holdout(enriched, 0.1, "outer")
