@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -156,6 +157,17 @@ def test_toxicity_holds_on_unseen_documents(spark, docs, nothing):
     assert toxicity.score(nothing, model).count() == 0 and toxicity.without_toxic(docs, model).columns == docs.columns
 
 
+def test_toxicity_is_learned_from_every_label(spark):
+    # Made-up words; the second toxic one stands in those documents only whose ids have the greatest hashes.
+    ids = spark.range(8400).withColumn("toxic", (F.col("id") % 2).cast("int"))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id")))
+    word = F.when(F.col("toxic") == 0, "plain").when(place <= 4000, "blorf").otherwise("glark")
+    rows = ids.select(F.col("id").alias("doc_id"), "toxic", F.concat(F.lit("some words and "), word, F.lit(" here")).alias("text"), F.lit("en").alias("lang")).cache()
+    model = toxicity.fit(rows.drop("toxic"), rows.select("doc_id", "toxic"))
+    blorf, glark, plain, other = model.scores([b"so blorf here", b"so glark here", b"so plain here", b"so unknown here"])
+    assert min(blorf, glark) >= toxicity.THRESHOLD > max(plain, other)
+
+
 def test_licences_by_phrase_and_notice(spark, nothing):
     # Made-up notices.
     texts = ["la Under THE mit-license, mi", "Apache License, Version 2.0", "This is CC BY-NC 4.0; under the MIT license", "under the gnu mit license",
