@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from ratingkit.operators import products
 from ratingkit.operators.products import item_products
 from ratingkit.plans import similarity
 from ratingkit.plans.data import latest_rating_per_pair
@@ -47,6 +48,16 @@ def test_products_do_not_depend_on_the_tiles(spark, ratings):
     assert small.keys() == large.keys() and all(abs(small[k][0] - large[k][0]) < 1e-6 and small[k][1] == large[k][1] for k in small)
 
 
+def test_tiles_of_popular_items_are_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(products, "TASK_RATINGS", 100)
+    own = [(u, [(0, [1] * 5)]) for u in range(1000)] + [(u, [(b, [1]) for b in range(40)]) for u in range(1000, 1003)]
+    own = spark.createDataFrame(own, "user_id long, blocks array<struct<block: int, entries: array<int>>>")
+    parts, n_tasks = products.tile_parts(own)
+    parts = {(r.low, r.high): r.parts for r in parts.collect()}
+    assert len(parts) == 40 * 41 / 2 and n_tasks >= 100
+    assert parts.pop((0, 0)) >= 200 and set(parts.values()) == {1}
+
+
 def test_similar_items(ratings):
     table, rated, items = filled(ratings[1])
     products, common = table.T @ table, rated.T @ rated
