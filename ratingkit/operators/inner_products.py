@@ -93,7 +93,7 @@ def best_products(queries: DataFrame, key: str, items: DataFrame, k: int = 10, b
 
     ``queries`` has ``key``, ``vector`` and ``excluded``, the ids of items not to be listed (null: none);
     ``items`` has a unique ``item_id``, ``offset`` and ``vector``. All vectors have one length and
-    no nulls. Returns ``key``, ``best`` (``item_id`` and ``score``, the greatest first; scores within 1e-9
+    no nulls. Returns ``key``, ``vector``, ``best`` (``item_id`` and ``score``, the greatest first; scores within 1e-9
     are ordered by ``item_id``; fewer than ``k`` where no more items are left) and ``n_compared``,
     the number of items whose product was worked out.
 
@@ -125,7 +125,7 @@ def best_products(queries: DataFrame, key: str, items: DataFrame, k: int = 10, b
         state = state.mapInArrow(search, state.schema)
         if block + 1 < n_blocks:
             state = materialize(state, "best_products")
-    return state.select(key, "best", "n_compared")
+    return state.select(key, "vector", "best", "n_compared")
 
 
 def _searched(tiles: _Tiles, batch: pa.RecordBatch, width: int, k: int) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ from ratingkit.operators.inner_products import best_products
 from ratingkit.plans.data import catalog_upsert
 from ratingkit.plans.models import DEFAULT_LAM, DEFAULT_MAX_SE, predict
 from ratingkit.plans.recommend import current_rows, fit_vectors, item_scores
-from ratingkit.workspace import cached_table, input_key, materialize
+from ratingkit.workspace import cached_table, input_key, sent
 
 
 def recommend_by_taste(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -22,7 +22,18 @@ def recommend_by_taste(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     ``recommend_items``, whose order of the items is the same for everyone, the list follows a user's own taste.
     """
     key = ("recommend_by_taste", input_key(root), k)
-    return cached_table(spark, key, lambda: _recommendations(spark, root, k), "taste_recommendations")
+    lists = cached_table(spark, key, lambda: _lists(spark, root, k), "taste_recommendations")
+    items = sent(taste_model(spark, root)[0])
+    listed = lists.select("user", "vector", F.posexplode("best").alias("_at", "_best")).select("user.*", "vector", "_at", "_best.*")
+    return listed.join(items.select("item_id", "offset", F.col("vector").alias("item_vector")), "item_id").select(
+        "user_id",
+        (F.col("_at") + 1).cast("int").alias("rank"),
+        "item_id",
+        (F.col("offset") + F.col("own")).alias("baseline"),
+        (F.col("score") + F.col("own")).alias("prediction"),
+        F.col("vector").alias("user_vector"),
+        "item_vector",
+    )
 
 
 def taste_model(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -38,7 +49,7 @@ def taste_model(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
         # The day of a rating to come is unknown.
         lasting = replace(fit, effects=tuple(e for e in fit.effects if e != DAY))
         left = predict(lasting, rows, DEFAULT_MAX_SE).withColumn("left", F.col("rating") - F.col("prediction"))
-        vectors = fit_vectors(materialize(left.select("item_id", "user_id", "left"), "taste_residuals"))
+        vectors = fit_vectors(left.select("item_id", "user_id", "left"))
         scores = item_scores(fit, catalog_upsert(spark, root), DEFAULT_MAX_SE)
         items = scores.select(F.lit("item_id").alias("side"), F.col("item_id").alias("key"), F.col("score").alias("offset"))
         users = fit.table("user_id").select(F.lit("user_id").alias("side"), F.col("user_id").alias("key"), F.col("b").alias("offset"))
@@ -49,19 +60,13 @@ def taste_model(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return items, users
 
 
-def _recommendations(spark: SparkSession, root: str, k: int) -> DataFrame:
+def _lists(spark: SparkSession, root: str, k: int) -> DataFrame:
+    """One row per ``user`` (``user_id`` and ``own``, the user's offset) with their ``vector`` and ``best`` items.
+
+    Written like this a user's vector is stored once, not once per item, and lists need no join with the users.
+    """
     items, users = taste_model(spark, root)
     rated = current_rows(spark, root).groupBy("user_id").agg(F.collect_list("item_id").alias("excluded"))
-    found = best_products(users.join(rated, "user_id"), "user_id", items, k)
-    listed = found.select("user_id", F.posexplode("best").alias("_at", "_best")).select("user_id", "_at", "_best.*")
-    listed = listed.join(items.withColumnRenamed("vector", "item_vector"), "item_id")
-    listed = listed.join(users.select("user_id", F.col("offset").alias("_user"), F.col("vector").alias("user_vector")), "user_id")
-    return listed.select(
-        "user_id",
-        (F.col("_at") + 1).cast("int").alias("rank"),
-        "item_id",
-        (F.col("offset") + F.col("_user")).alias("baseline"),
-        (F.col("score") + F.col("_user")).alias("prediction"),
-        "user_vector",
-        "item_vector",
-    )
+    user = F.struct("user_id", F.col("offset").alias("own")).alias("user")
+    queries = users.join(rated, "user_id").select(user, "vector", "excluded")
+    return best_products(queries, "user", items, k).select("user", "vector", "best")

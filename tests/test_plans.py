@@ -72,3 +72,9 @@ def test_no_cartesian_or_nested_loop_join(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def test_current_ratings_are_shuffled_once(spark):
+    root = data_dir("sf0.001")
+    current = data.merge_latest_ratings(data.rating_view(spark, root), data.ingest_rating_lines(spark, root))
+    assert _plan(current).count("Exchange hashpartitioning") == 1

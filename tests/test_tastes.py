@@ -63,3 +63,15 @@ def test_recommendations_equal_a_plain_search(spark, folder):
     assert len(got) == np.minimum(np.isfinite(scores).sum(axis=1), 10).sum()
     best = -np.sort(-scores, axis=1)
     assert np.allclose(got.prediction, best[at[0], got["rank"] - 1])
+
+
+def test_lists_are_written_once_per_user(spark, monkeypatch):
+    written, cached_table = {}, tastes.cached_table
+
+    def recorded(spark, key, build, name, *rest):
+        written[name] = cached_table(spark, key, build, name, *rest)
+        return written[name]
+
+    monkeypatch.setattr(tastes, "cached_table", recorded)
+    got = tastes.recommend_by_taste(spark, data_dir("sf0.001"))
+    assert written["taste_recommendations"].count() == got.select("user_id").distinct().count() < got.count()
