@@ -89,7 +89,8 @@ def alternating_least_squares(rows: DataFrame, rank: int, penalty: float, rounds
                 vectors = _solved(sums, rank, penalty)
                 yield pa.RecordBatch.from_arrays([batch.column("place"), *map(pa.array, vectors.T)], ["place", *columns[:rank]])
 
-        parts = users.select("rated").mapInArrow(partial, ", ".join(["place int", *(f"{c} float" for c in columns)]))
+        # Every task sends sums for nearly all items, so there are no more tasks than can run at once.
+        parts = users.select("rated").coalesce(spark.sparkContext.defaultParallelism).mapInArrow(partial, ", ".join(["place int", *(f"{c} float" for c in columns)]))
         sums = parts.groupBy("place").agg(*[F.sum(c).alias(c) for c in columns])
         found = sums.mapInArrow(solved, ", ".join(["place int", *(f"{c} float" for c in columns[:rank])])).toArrow()
         shared.unpersist()

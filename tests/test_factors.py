@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratingkit.operators import factors
+from ratingkit.operators.effects import FOUR_EFFECTS, fit_effects
+from ratingkit.operators.joint import fit_jointly
 
 
 def test_vectors_solve_each_users_equations(spark, monkeypatch):
@@ -23,3 +26,29 @@ def test_vectors_solve_each_users_equations(spark, monkeypatch):
         assert found["user_id", user] == pytest.approx(want, abs=1e-4)
         errors += (left - items @ want).tolist()
     assert np.square(errors).sum() < 0.8 * sum(x * x for _, _, x in rated)
+
+
+@pytest.mark.parametrize("fit", ["vectors", "joint effects"])
+def test_no_more_tasks_than_cores_send_sums(spark, monkeypatch, fit):
+    tasks = []
+    rows = spark.range(4000).select(F.expr("id % 400").alias("user_id"), F.expr("id % 37").alias("item_id"), F.expr("id * 7 % 5 + 0.5D").alias("rating"))
+    rows = rows.withColumns({"day": F.expr("date'2001-01-01'"), "genres": F.lit("A"), "left": F.col("rating") - 2.5})
+    run = type(rows).mapInArrow
+
+    def counted(df, *given, **named):
+        if df.columns == ["rated"]:
+            tasks.append(df.rdd.getNumPartitions())
+        return run(df, *given, **named)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", counted)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)  # a small table is read in many parts, as a large one is
+    spark.conf.set("spark.sql.files.openCostInBytes", 0)
+    try:
+        if fit == "vectors":
+            factors.alternating_least_squares(rows, 2, 0.2, 1)
+        else:
+            fit_jointly(rows, fit_effects(rows, FOUR_EFFECTS, (3.0,)), 3.0)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert tasks and max(tasks) <= spark.sparkContext.defaultParallelism
